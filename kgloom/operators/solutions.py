@@ -85,3 +85,19 @@ def band_value_pairs(band_rows: DataFrame, columns: list[str]) -> DataFrame:
         .where(F.col("value").isNotNull())
         .distinct()
     )
+
+
+def art_values(art_rows: DataFrame) -> DataFrame:
+    """Per valid artwork id, the sets of its cleaned names, creators and movements.
+
+    Columns: ``id, names, creators, movements`` (arrays without NULLs).
+    """
+    return (
+        art_rows.where(is_valid_id("id"))
+        .groupBy("id")
+        .agg(
+            F.collect_set(clean_text("name")).alias("names"),
+            F.collect_set(clean_text("creator")).alias("creators"),
+            F.collect_set(clean_text("movement")).alias("movements"),
+        )
+    )
