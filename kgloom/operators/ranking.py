@@ -11,10 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(df: DataFrame, order: list[Column | str], k: int, per: list[str] | None = None, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows by ``order`` (per group when ``per`` is given), with a 1-based rank."""
-    w = Window.partitionBy(*per).orderBy(*order) if per else Window.orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+def top_k(
+    df: DataFrame, order: list[Column | str], k: int, per: list[str] | None = None, rank_col: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows by ``order`` (per group when ``per`` is given), with a 1-based rank.
+
+    Without groups the rows are cut with ``orderBy().limit(k)``, planned as
+    a distributed take-ordered, and only those ``k`` rows are ranked.
+    """
+    if per:
+        w = Window.partitionBy(*per).orderBy(*order)
+        return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    head = df.orderBy(*order).limit(k)
+    return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
 def share_of_max(df: DataFrame, facet: str = "facet", value: str = "value") -> DataFrame:
