@@ -32,3 +32,23 @@ def share_of_max(df: DataFrame, facet: str = "facet", value: str = "value") -> D
 
     w = Window.partitionBy(facet)
     return df.withColumn("share", percent_half_up(F.col(value), F.max(value).over(w)))
+
+
+def dense_sequence(df: DataFrame, order: list[str], out_col: str = "seq", partitions: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, ... in ``order`` without gathering them in one task.
+
+    Rows are range-partitioned on ``order``; each partition numbers its rows
+    locally, and a per-partition count (one row per partition) gives the
+    offsets.  ``order`` must be a total order (no ties).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_off",
+        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"))
+    # One row per partition, so the offsets table is bounded by the partition count.
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(out_col, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
