@@ -101,3 +101,48 @@ def art_values(art_rows: DataFrame) -> DataFrame:
             F.collect_set(clean_text("movement")).alias("movements"),
         )
     )
+
+
+def artworks_by_movement(art_rows: DataFrame, movement: str, k: int = 100, year_from=None, year_to=None) -> DataFrame:
+    """Artworks of one movement (exact, case-sensitive) with creator, date and country.
+
+    Graph solutions per artwork having the movement: each combination of its
+    distinct name, creator (both required), date (``Unknown`` when missing;
+    empty or ``N/A`` dates do not count) and country (``Unknown`` when
+    missing).  Optional ``year_from`` / ``year_to`` keep dates whose leading
+    year lies in the range.  The first ``k`` distinct rows by name, creator,
+    date, country, id.  Columns: ``id, name, creator, date, country``.
+    """
+    from kgloom.functions.dates import leading_year
+
+    date = F.col("date")
+    valid_date = F.when(date.isNotNull() & (date != "") & (date != "N/A"), clean_text(date))
+    vals = (
+        art_rows.where(is_valid_id("id"))
+        .groupBy("id")
+        .agg(
+            F.collect_set(clean_text("name")).alias("names"),
+            F.collect_set(clean_text("creator")).alias("creators"),
+            F.collect_set(clean_text("movement")).alias("movements"),
+            F.collect_set(valid_date).alias("dates"),
+            F.collect_set(clean_text("country")).alias("countries"),
+        )
+        .where(F.array_contains("movements", movement))
+    )
+    rows = (
+        vals.select("id", "creators", "dates", "countries", F.explode("names").alias("name"))
+        .select("id", "name", "dates", "countries", F.explode("creators").alias("creator"))
+        .select("id", "name", "creator", "countries", F.explode_outer("dates").alias("date"))
+        .select("id", "name", "creator", "date", F.explode_outer("countries").alias("country"))
+    )
+    if year_from is not None or year_to is not None:
+        y = leading_year("date")
+        if year_from is not None:
+            rows = rows.where(y >= year_from)
+        if year_to is not None:
+            rows = rows.where(y <= year_to)
+    rows = rows.select(
+        "id", "name", "creator", F.coalesce("date", F.lit("Unknown")).alias("date"),
+        F.coalesce("country", F.lit("Unknown")).alias("country"),
+    ).distinct()
+    return rows.orderBy("name", "creator", "date", "country", "id").limit(k)

@@ -292,3 +292,27 @@ SELECT domain, items, items > 100 AS populated FROM a
 """
 
 FILTER_RECENT_SQL = "SELECT * FROM band_rows WHERE start_year IS NULL OR start_year >= 2006"
+
+
+def artworks_by_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to 100 artworks of the movement ``Impressionism`` with creator, date and country."""
+    from kgloom.operators.solutions import artworks_by_movement as by_movement
+
+    return by_movement(_arts(spark, base_dir), "Impressionism", 100)
+
+
+ARTWORKS_BY_MOVEMENT_SQL = f"""
+WITH v AS (
+  SELECT id, {_clean('name')} AS name, {_clean('creator')} AS creator, {_clean('movement')} AS movement,
+    CASE WHEN date <> '' AND date <> 'N/A' THEN {_clean('date')} END AS date, {_clean('country')} AS country
+  FROM art_rows WHERE id IS NOT NULL AND id <> ''),
+a AS (SELECT DISTINCT id FROM v WHERE movement = 'Impressionism'),
+n AS (SELECT DISTINCT id, name FROM v WHERE name IS NOT NULL),
+c AS (SELECT DISTINCT id, creator FROM v WHERE creator IS NOT NULL),
+d AS (SELECT DISTINCT id, date FROM v WHERE date IS NOT NULL),
+k AS (SELECT DISTINCT id, country FROM v WHERE country IS NOT NULL),
+rows AS (
+  SELECT DISTINCT a.id, n.name, c.creator, coalesce(d.date, 'Unknown') AS date, coalesce(k.country, 'Unknown') AS country
+  FROM a JOIN n ON n.id = a.id JOIN c ON c.id = a.id LEFT JOIN d ON d.id = a.id LEFT JOIN k ON k.id = a.id)
+SELECT * FROM rows ORDER BY name, creator, date, country, id LIMIT 100
+"""
