@@ -1,5 +1,8 @@
 """Extraction from the source graph: graph patterns as joins over predicate slices.
 
+A statement whose object is NULL carries no value: it neither satisfies a
+required property nor adds a value, and a label without text is no label.
+
 The source graph is a table of statements ``(s, p, o, o_kind, lang)``.  A
 graph pattern becomes a semi-join on the class, an equi-join on the subject
 per required property, a left join per optional one, and a label lookup per
@@ -69,8 +72,8 @@ def leading_signed_digits(col: str | Column) -> Column:
 
 
 def prop_slice(graph: DataFrame, vocab: Vocabulary, code: str) -> DataFrame:
-    """``(s, o)`` of one property."""
-    return graph.where(F.col("p") == vocab.p(code)).select("s", "o")
+    """``(s, o)`` of one property; a statement with a NULL object carries no value and is skipped."""
+    return graph.where((F.col("p") == vocab.p(code)) & F.col("o").isNotNull()).select("s", "o")
 
 
 def class_members(graph: DataFrame, vocab: Vocabulary, classes: tuple[str, ...]) -> DataFrame:
@@ -84,8 +87,8 @@ def class_members(graph: DataFrame, vocab: Vocabulary, classes: tuple[str, ...])
 
 
 def labels(graph: DataFrame, vocab: Vocabulary, lang: str | None = None) -> DataFrame:
-    """``(s, label, lang)`` of label statements with a language (only ``lang`` when given)."""
-    g = graph.where((F.col("p") == vocab.label) & F.col("lang").isNotNull())
+    """``(s, label, lang)`` of label statements with a language and a text (only ``lang`` when given)."""
+    g = graph.where((F.col("p") == vocab.label) & F.col("lang").isNotNull() & F.col("o").isNotNull())
     if lang is not None:
         g = g.where(F.col("lang") == lang)
     return g.select("s", F.col("o").alias("label"), "lang").distinct()

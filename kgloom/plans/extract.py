@@ -63,7 +63,8 @@ def bands_by_genre_term(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 _G = """
-WITH g AS (SELECT DISTINCT * FROM (SELECT * FROM kg_statements UNION ALL SELECT * FROM kg_terms)),
+WITH allg AS (SELECT DISTINCT * FROM (SELECT * FROM kg_statements UNION ALL SELECT * FROM kg_terms)),
+g AS (SELECT * FROM allg WHERE o IS NOT NULL),
 bands AS (SELECT DISTINCT s FROM g WHERE p = 'http://kg.example/prop/direct/P31'
           AND o = 'http://kg.example/entity/Q215380'),
 lab AS (SELECT s, o AS label, lang FROM g WHERE p = 'http://kg.example/schema/label' AND lang IS NOT NULL)
@@ -98,7 +99,7 @@ pref AS (SELECT s, arg_min(label, (list_position(['en', 'ro', 'fr', 'de'], lang)
 
 LABELS_WITH_FALLBACK_SQL = _G + "," + _PREF + """
 SELECT d.s, coalesce(pref.label, regexp_extract(d.s, '[^/]*$')) AS label, pref.lang
-FROM (SELECT DISTINCT s FROM g) d LEFT JOIN pref ON pref.s = d.s
+FROM (SELECT DISTINCT s FROM allg) d LEFT JOIN pref ON pref.s = d.s
 """
 
 EXTRACT_BANDS_SQL = _G + "," + _PREF + f""",
