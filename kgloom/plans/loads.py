@@ -189,21 +189,21 @@ def apply_refresh(run_rows: DataFrame, store: str) -> DataFrame:
 
 
 def merge_runs(band_rows: DataFrame, store: str) -> DataFrame:
-    """Merge each refresh run's band triples into the stored graph, runs in ascending order.
+    """Merge every refresh run's band triples into the stored graph, runs in ascending order.
 
-    Every merge appends only triples not stored yet; the last run is merged
-    a second time to show that a repeated merge adds nothing.  Returns the
-    stored triple set.
+    A merge is a set union, so merging the runs one after another stores
+    exactly the union of their triples: it is merged in one pass (one
+    anti-join against the store, one append).  The last run is then merged
+    again, which adds nothing.  Weekly operation merges one run at a time
+    with :func:`apply_refresh`.  Returns the stored triple set.
     """
     spark = band_rows.sparkSession
     location = _paths(store)["graph"]
     valid = band_rows.where(is_valid_id("id"))
-    # The runs are a short, time-ordered list (one per weekly refresh).
-    runs = [r[0] for r in valid.select("refresh_id").distinct().orderBy("refresh_id").collect()]
-    for run in runs:
-        so.merge_triples(tr.band_triples(valid.where(F.col("refresh_id") == run)), location)
-    if runs:
-        so.merge_triples(tr.band_triples(valid.where(F.col("refresh_id") == runs[-1])), location)
+    latest = valid.agg(F.max("refresh_id")).first()[0]
+    so.merge_triples(tr.band_triples(valid), location)
+    if latest is not None:
+        so.merge_triples(tr.band_triples(valid.where(F.col("refresh_id") == latest)), location)
     return so.read_graph_store(spark, location)
 
 

@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kgloom.session import work_dir
-
 SNAPSHOT_PREFIX = "snapshot-"
 TRIPLE_COLUMNS = ["s", "p", "o", "o_kind", "lang"]
 TRIPLE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TRIPLE_COLUMNS])
@@ -109,14 +107,11 @@ def merge_triples(triples: DataFrame, location: str) -> None:
     spark = triples.sparkSession
     new = triples.select(*TRIPLE_COLUMNS).distinct()
     if path_exists(spark, location):
+        # The stored files are listed when the plan is made, so the append
+        # never reads its own output, and a retried task reads the same files.
         stored = read_graph_store(spark, location)
         cond = [new[c].eqNullSafe(stored[c]) for c in TRIPLE_COLUMNS]
         new = new.join(stored, cond, "left_anti")
-        # Fix the new rows in the shared checkpoint folder before appending, so
-        # the write never reads its own output and a lost executor recomputes
-        # nothing from the store.
-        work_dir(spark)
-        new = new.checkpoint(eager=True)
     new.write.mode("append").partitionBy("p").parquet(location)
 
 

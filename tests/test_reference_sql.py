@@ -9,11 +9,6 @@ import pytest
 from jobs import JOBS_WITH_SQL
 from oracle import assert_matches, duck
 
-# merge_triples applies the 52 weekly runs one after another; it is checked on
-# the small tables only to keep the suite fast.
-SLOW_ON_LARGER = {"merge_triples"}
-
-
 @pytest.fixture(scope="module")
 def con001(sf001):
     return duck(sf001)
@@ -34,20 +29,11 @@ def con_odd(odd_dir):
 
 @pytest.mark.parametrize("name", sorted(JOBS_WITH_SQL))
 def test_matches_sql_sf001(spark, sf001, con001, name):
-    if name in SLOW_ON_LARGER:
-        pytest.skip("checked on sf0.001")
     job, sql = JOBS_WITH_SQL[name]
     assert_matches(job(spark, sf001), con001, sql)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS_WITH_SQL))
 def test_matches_sql_odd_rows(spark, odd_dir, con_odd, name):
-    if name in SLOW_ON_LARGER:
-        pytest.skip("checked on sf0.001")
     job, sql = JOBS_WITH_SQL[name]
     assert_matches(job(spark, odd_dir), con_odd, sql)
-
-
-def test_merge_triples_sf0001(spark, sf0001):
-    job, sql = JOBS_WITH_SQL["merge_triples"]
-    assert_matches(job(spark, sf0001), duck(sf0001), sql)
