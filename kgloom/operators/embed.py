@@ -24,24 +24,30 @@ def band_descriptions(band_rows: DataFrame) -> DataFrame:
 
 
 def hashed_embeddings(texts: DataFrame, dim: int = 64, key: str = "id", text: str = "text") -> DataFrame:
-    """``key, text, vector``: unit-length signed feature-hashing vectors of the words of ``text``."""
-    words = texts.select(
-        key, F.explode(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+")).alias("w")
-    ).where(F.col("w") != "")
-    buckets = words.select(
-        key,
-        F.pmod(F.xxhash64("w"), F.lit(dim)).cast("int").alias("b"),
-        F.when(F.pmod(F.xxhash64(F.concat(F.lit("sign:"), F.col("w"))), F.lit(2)) == 0, 1.0).otherwise(-1.0).alias("v"),
+    """``key, text, vector``: unit-length signed feature-hashing vectors of the words of ``text``.
+
+    Computed row by row in one projection (no shuffle): each word's bucket
+    and sign come from two hashes, and one pass over the words adds each
+    sign into its bucket.
+    """
+    words = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    buckets = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(dim)).cast("int"))
+    signs = F.transform(
+        words, lambda w: F.when(F.pmod(F.xxhash64(F.concat(F.lit("sign:"), w)), F.lit(2)) == 0, 1.0).otherwise(-1.0)
     )
-    sums = buckets.groupBy(key, "b").agg(F.sum("v").alias("v"))
-    per_key = sums.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("b", "v"))).alias("m"))
-    dense = per_key.select(
-        key, F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("raw")
+    pairs = F.arrays_zip(buckets.alias("b"), signs.alias("s"))
+    raw = F.aggregate(
+        pairs,
+        F.array_repeat(F.lit(0.0), dim),
+        lambda acc, p: F.transform(acc, lambda x, i: x + F.when(i == p["b"], p["s"]).otherwise(0.0)),
     )
-    norm = F.sqrt(F.aggregate(F.transform("raw", lambda x: x * x), F.lit(0.0), lambda s, x: s + x))
-    unit = dense.select(
-        key, F.transform("raw", lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)).cast("float")).alias("vector")
-    )
-    return texts.select(key, text).join(unit, key, "left").select(
-        key, text, F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), dim)).alias("vector")
+    with_raw = texts.select(key, text, raw.alias("raw"))
+    norm = F.sqrt(F.aggregate(F.transform("raw", lambda x: x * x), F.lit(0.0), lambda acc, x: acc + x))
+    # The norm enters the lambda as an array of copies, so it is computed
+    # once per row rather than once per coordinate.
+    unit = F.zip_with(
+        "raw",
+        F.array_repeat(norm, dim),
+        lambda x, n: F.when(n > 0, x / n).otherwise(F.lit(0.0)).cast("float"),
     )
+    return with_raw.select(key, text, unit.alias("vector"))

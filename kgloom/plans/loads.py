@@ -208,10 +208,9 @@ def merge_runs(band_rows: DataFrame, store: str) -> DataFrame:
 
 
 def export_ntriples(triples: DataFrame, location: str) -> DataFrame:
-    """Write the N-Triples lines of a triple set as text files; returns the lines."""
-    lines = tr.ntriples_lines(triples)
-    so.export_text(lines, location)
-    return lines
+    """Write the N-Triples lines of a set of distinct triples as text files; returns the written lines."""
+    so.export_text(tr.ntriples_lines(triples), location)
+    return triples.sparkSession.read.text(location).select(F.col("value").alias("line"))
 
 
 # Jobs over the input tables, each with a new store in the shared work folder.
