@@ -20,7 +20,7 @@ def _inputs(spark: SparkSession, base_dir: str, other_modes_all: bool = False):
     requests = read_table(spark, base_dir, "compare_requests")
     sides = co.request_sides(requests, other_modes_all)
     solutions = shown_solutions(read_table(spark, base_dir, "band_rows"))
-    tagged = co.tag_cohorts(solutions, sides)
+    tagged = co.materialize(co.tag_cohorts(solutions, sides))
     return requests, sides, tagged
 
 
@@ -112,7 +112,7 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     and NULLs; its lists are empty.
     """
     sides = co.request_sides(requests)
-    tagged = co.tag_cohorts(shown_solutions(band_rows), sides)
+    tagged = co.materialize(co.tag_cohorts(shown_solutions(band_rows), sides))
     key = ["request_id", "side"]
     prof = co.side_profile(tagged, sides)
     top = (
@@ -296,7 +296,7 @@ def comparison_log_rows(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     Modes other than ``country`` and ``genre`` compare all solutions with all.
     """
     sides = co.request_sides(requests, other_modes_all=True)
-    tagged = co.tag_cohorts(shown_solutions(band_rows), sides)
+    tagged = co.materialize(co.tag_cohorts(shown_solutions(band_rows), sides))
     ov = co.overlaps(tagged, sides)
     return requests.join(ov, "request_id", "left").select(
         "request_id",
