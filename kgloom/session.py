@@ -47,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf)
         return conf
     current = spark.sparkContext.getCheckpointDir()
     if current:
