@@ -4,11 +4,13 @@ Search terms are matched against distinct values (countries, genres, names),
 never against raw rows, so the work grows with the vocabulary and the number
 of distinct terms, not with the row count.  Two strategies:
 
-* few distinct terms: a broadcast nested-loop join over the distinct values,
-  with the term table's size checked first;
-* many distinct terms: every substring of each value whose length equals
-  some term length is generated and joined to the terms on equality, which
-  is a shuffle hash or sort-merge equi-join with no pairwise comparison.
+* few pairs to test: a broadcast nested-loop join of the distinct terms
+  (size-checked) against the distinct values;
+* many pairs: a q-gram index.  Every value is cut into its overlapping
+  3-grams (1- and 2-grams for short terms); each term looks up only the
+  values holding its *rarest* gram (an equi-join), and those candidates are
+  verified with ``contains``.  The work is the total length of the values
+  plus the postings of each term's rarest gram, not values times terms.
 """
 
 from __future__ import annotations
@@ -16,8 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many distinct terms the substring equi-join replaces the broadcast.
+# The broadcast strategy is used while the terms are at most this many ...
 BROADCAST_TERMS_LIMIT = 20_000
+# ... hold at most this many characters ...
+BROADCAST_CHARS_LIMIT = 64 * 1024 * 1024
+# ... and values times terms stays under this many comparisons.
+BROADCAST_PAIRS_LIMIT = 2_000_000_000
+GRAM = 3
 
 
 def contains_pairs(
@@ -26,6 +33,7 @@ def contains_pairs(
     terms: DataFrame,
     term_col: str,
     broadcast_limit: int = BROADCAST_TERMS_LIMIT,
+    pairs_limit: int = BROADCAST_PAIRS_LIMIT,
 ) -> DataFrame:
     """Pairs ``(value, term)`` where ``lower(value)`` contains ``lower(term)``.
 
@@ -45,23 +53,53 @@ def contains_pairs(
         .distinct()
         .withColumn("_tl", F.lower("_t"))
     )
-    n_terms = t.count()
-    if n_terms <= broadcast_limit:
+    size = t.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length("_tl")), F.lit(0)).alias("chars")).first()
+    n_terms, chars = size["n"], size["chars"]
+    if n_terms == 0:
+        pairs = v.select("_v", F.lit(None).cast("string").alias("_t")).where(F.lit(False))
+    elif n_terms <= broadcast_limit and chars <= BROADCAST_CHARS_LIMIT and n_terms * v.count() <= pairs_limit:
         pairs = v.join(F.broadcast(t), F.col("_vl").contains(F.col("_tl")))
     else:
-        pairs = _substring_join(v, t)
+        pairs = _gram_join(v, t)
     return pairs.select(F.col("_v").alias(value_col), F.col("_t").alias(term_col))
 
 
-def _substring_join(v: DataFrame, t: DataFrame) -> DataFrame:
-    """Equi-join of every substring of ``_vl`` with a term length against ``_tl``."""
-    # The distinct term lengths are bounded by the longest term, a few
-    # thousand integers at most, so they travel as a literal array.
-    lengths = sorted(r[0] for r in t.select(F.length("_tl")).distinct().collect())
-    grams = (
-        v.withColumn("_n", F.explode(F.filter(F.array(*[F.lit(x) for x in lengths]), lambda n: n <= F.length("_vl"))))
-        .withColumn("_s", F.explode(F.sequence(F.lit(1), F.length("_vl") - F.col("_n") + F.lit(1))))
-        .select("_v", F.expr("substring(_vl, _s, _n)").alias("_g"))
-        .distinct()
+def _grams(text: str, n: int | F.Column) -> F.Column:
+    """All overlapping substrings of length ``n`` of ``text`` (none when shorter)."""
+    c = F.col(text)
+    size = n if isinstance(n, F.Column) else F.lit(n)
+    starts = F.sequence(F.lit(1), F.length(c) - size + F.lit(1))
+    return F.when(F.length(c) >= size, F.transform(starts, lambda s: F.substring(c, s, size))).otherwise(
+        F.array().cast("array<string>")
+    )
+
+
+def _gram_join(v: DataFrame, t: DataFrame) -> DataFrame:
+    """Candidates through each term's rarest gram, verified with ``contains``."""
+    # Terms use grams of length min(3, length); empty terms match every value.
+    t = t.withColumn("_n", F.least(F.length("_tl"), F.lit(GRAM)))
+    empty = t.where(F.col("_n") == 0)
+    t = t.where(F.col("_n") > 0)
+    postings = (
+        v.select("_v", "_vl", F.explode(F.array(*[F.lit(n) for n in range(1, GRAM + 1)])).alias("_n"))
+        .select("_v", "_vl", "_n", F.explode(F.array_distinct(_grams("_vl", F.col("_n")))).alias("_g"))
+    )
+    freq = postings.groupBy("_n", "_g").agg(F.count(F.lit(1)).alias("_f"))
+    term_grams = t.select("_t", "_tl", "_n", F.explode(F.array_distinct(_grams("_tl", F.col("_n")))).alias("_g"))
+    rarest = (
+        term_grams.join(freq, ["_n", "_g"], "left")
+        .withColumn("_f", F.coalesce("_f", F.lit(0)))
+        .groupBy("_t", "_tl", "_n")
+        .agg(F.min(F.struct("_f", "_g")).alias("_m"))
+        .select("_t", "_tl", "_n", F.col("_m._g").alias("_g"), F.col("_m._f").alias("_f"))
+        .where(F.col("_f") > 0)
+    )
+    hits = (
+        rarest.join(postings, ["_n", "_g"])
+        .where(F.col("_vl").contains(F.col("_tl")))
+        .select("_v", "_t")
     )
-    return grams.join(t, grams["_g"] == t["_tl"]).select("_v", "_t")
+    if empty.limit(1).count() == 0:
+        return hits
+    # The empty term matches every value.
+    return hits.unionByName(v.select("_v", F.lit("").alias("_t")))

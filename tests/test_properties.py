@@ -37,11 +37,14 @@ def _same(a, b):
 
 def test_contains_strategies_agree(spark, sf001):
     rows = read_table(spark, sf001, "band_rows")
-    terms = read_table(spark, sf001, "seed_requests").select(F.col("seed").alias("t"))
+    seeds = read_table(spark, sf001, "seed_requests").select(F.col("seed").alias("t"))
+    # Short and empty terms made up for the test, next to the typed seeds.
+    extra = spark.createDataFrame([("",), ("a",), ("Ro",), ("%",), ("_",), ("zz",)], "t string")
+    terms = seeds.unionByName(extra)
     broadcast = matching.contains_pairs(rows, "name", terms, "t")
-    substrings = matching.contains_pairs(rows, "name", terms, "t", broadcast_limit=0)
+    grams = matching.contains_pairs(rows, "name", terms, "t", broadcast_limit=0)
     assert broadcast.count() > 0
-    assert _same(broadcast, substrings)
+    assert _same(broadcast, grams)
 
 
 def test_dense_sequence_numbers_like_row_number(spark, sf001):
