@@ -281,7 +281,7 @@ def bands_by_genre_term(
     genre_of = prop_slice(graph, vocab, GENRE).join(bands, "s", "left_semi")
     en = labels(graph, vocab, "en").select("s", "label")
     genre_labels = genre_of.select(F.col("o").alias("g")).distinct().join(en.withColumnRenamed("s", "g"), "g")
-    pairs = contains_pairs(genre_labels.select("label"), "label", terms, "term")
+    pairs = contains_pairs(genre_labels.select("label"), "label", terms, "term", vocabulary=True)
     matched = (
         pairs.join(genre_labels, "label")
         .select("term", "g", F.col("label").alias("genre"))

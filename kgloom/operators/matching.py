@@ -34,11 +34,14 @@ def contains_pairs(
     term_col: str,
     broadcast_limit: int = BROADCAST_TERMS_LIMIT,
     pairs_limit: int = BROADCAST_PAIRS_LIMIT,
+    vocabulary: bool = False,
 ) -> DataFrame:
     """Pairs ``(value, term)`` where ``lower(value)`` contains ``lower(term)``.
 
     NULL values and NULL terms never match; an empty term matches every value.
     Matching is literal: ``%``, ``_`` and ``.`` have no special meaning.
+    ``vocabulary`` says the values are a bounded set of labels (countries,
+    genres), so they are not counted before choosing the broadcast.
     The result has the columns ``value_col`` and ``term_col``.
     """
     v = (
@@ -57,7 +60,11 @@ def contains_pairs(
     n_terms, chars = size["n"], size["chars"]
     if n_terms == 0:
         pairs = v.select("_v", F.lit(None).cast("string").alias("_t")).where(F.lit(False))
-    elif n_terms <= broadcast_limit and chars <= BROADCAST_CHARS_LIMIT and n_terms * v.count() <= pairs_limit:
+    elif (
+        n_terms <= broadcast_limit
+        and chars <= BROADCAST_CHARS_LIMIT
+        and (vocabulary or n_terms * v.count() <= pairs_limit)
+    ):
         pairs = v.join(F.broadcast(t), F.col("_vl").contains(F.col("_tl")))
     else:
         pairs = _gram_join(v, t)

@@ -56,7 +56,9 @@ def genre_counts_for_intents(band_rows: DataFrame, intents: DataFrame, as_of_yea
     sols = band_solutions(band_rows).where(F.col("country").isNotNull())
     pre = sols.groupBy("country", "genre", "year").agg(F.count(F.lit(1)).alias("c"))
     distinct_intents = intents.select("location", "years").where(F.col("location").isNotNull()).distinct()
-    pairs = contains_pairs(pre.select("country"), "country", distinct_intents.select("location"), "location")
+    pairs = contains_pairs(
+        pre.select("country"), "country", distinct_intents.select("location"), "location", vocabulary=True
+    )
     matched = (
         distinct_intents.join(pairs, "location")
         .join(pre, "country")
