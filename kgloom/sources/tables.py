@@ -100,11 +100,31 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry most of the work; when they arrive in fewer scan
+# partitions than the session can run at once, they are spread over more.
+LARGE_TABLES = {"band_rows", "art_rows", "kg_statements", "influence_links"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism if its scan has fewer partitions.
+
+    A table stored as one large file (one row group) is scanned by a single
+    task; spreading it lets the per-row work (cleaning, partial aggregation)
+    use every core.  Input already split into enough partitions, as on a
+    cluster reading many files, is left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``base_dir`` with its declared schema."""
     schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def read_graph(spark: SparkSession, base_dir: str) -> DataFrame:
