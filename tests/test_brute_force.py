@@ -50,3 +50,29 @@ def test_band_text_embeddings_match_plain_hashing(spark, sf0001):
         want = _embed(r.text)
         assert len(r.vector) == 64
         assert all(abs(a - b) < 1e-6 for a, b in zip(r.vector, want)), r.text
+
+
+def test_question_search_matches_numpy(spark, sf0001):
+    import numpy as np
+
+    got = vectors.search_bands_by_question(spark, sf0001).collect()
+    bands = vectors.embed_band_texts(spark, sf0001).collect()
+    questions = pq.read_table(os.path.join(sf0001, "questions.parquet")).to_pylist()
+    ids = sorted(r.id for r in bands)
+    vec = {r.id: np.asarray(r.vector, dtype=np.float64) for r in bands}
+    x = np.stack([vec[i] for i in ids])
+    norms = np.linalg.norm(x, axis=1)
+    want = {}
+    for q in questions:
+        v = np.asarray(_embed(q["text"] or ""), dtype=np.float32).astype(np.float64)
+        if not np.linalg.norm(v):
+            continue
+        keep = norms > 0
+        sims = (x[keep] @ v) / (norms[keep] * np.linalg.norm(v))
+        kept = [i for i, k in zip(ids, keep) if k]
+        order = sorted(range(len(kept)), key=lambda j: (-sims[j], kept[j]))[:10]
+        want[q["question_id"]] = [(kept[j], round(float(sims[j]), 5)) for j in order]
+    have = {}
+    for r in sorted(got, key=lambda r: (r.question_id, r.rank)):
+        have.setdefault(r.question_id, []).append((r.id, round(r.score, 5)))
+    assert have == want
