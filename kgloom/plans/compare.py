@@ -205,7 +205,8 @@ def period_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     """
     sols = band_solutions(band_rows).where(F.col("year").isNotNull())
     by_year = sols.groupBy("year", shown_label("genre").alias("genre_shown")).agg(F.count(F.lit(1)).alias("c"))
-    bounds = by_year.agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"))
+    # The smallest and largest years present: two numbers that clip each period.
+    first_year, last_year = by_year.agg(F.min("year"), F.max("year")).first()
     reqs = requests.where(F.col("mode") == "time")
     sides = reqs.select(
         "request_id",
@@ -218,18 +219,19 @@ def period_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     ).select("request_id", "s.side", "s.t")
     lo, hi = parse_period("t")
     periods = sides.select("request_id", "side", lo.alias("lo"), hi.alias("hi"))
-    # ``bounds`` is a single row (the smallest and largest year present), so
-    # pairing each distinct period with it is a one-row broadcast.
+    if first_year is None:
+        first_year, last_year = 0, -1
     years = (
         periods.where(F.col("lo").isNotNull())
         .select("lo", "hi")
         .distinct()
-        .join(F.broadcast(bounds), how="inner")
-        .where((F.col("hi") >= F.col("_lo")) & (F.col("lo") <= F.col("_hi")))
+        .where((F.col("hi") >= F.lit(first_year)) & (F.col("lo") <= F.lit(last_year)))
         .select(
             "lo",
             "hi",
-            F.explode(F.sequence(F.greatest("lo", "_lo"), F.least("hi", "_hi"))).alias("year"),
+            F.explode(
+                F.sequence(F.greatest("lo", F.lit(first_year)), F.least("hi", F.lit(last_year)))
+            ).alias("year"),
         )
     )
     per_period = (
