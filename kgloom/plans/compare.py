@@ -135,14 +135,15 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     peak = co.peak_decades(tagged, sides).select(*key, F.col("label").alias("most_productive_decade"))
     rare = co.rare_shares(tagged, sides).select(*key, "genre_uniqueness")
     ov = co.overlaps(tagged, sides)
+    sets = co.value_sets(tagged, sides)
     common = (
-        co.common_values(tagged, sides, 5)
+        co.common_values(tagged, sides, 5, sets)
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("_c"))
         .select("request_id", F.col("_c.value").alias("common_values"))
     )
     excl = (
-        co.exclusive_values(tagged, sides, 3)
+        co.exclusive_values(tagged, sides, 3, sets)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("_e"))
         .select(*key, F.col("_e.value").alias("exclusive_values"))
