@@ -98,7 +98,8 @@ def preferred_labels(graph: DataFrame, vocab: Vocabulary, langs: tuple[str, ...]
     """``(s, label, lang)``: the label in the first available language, smallest text within it."""
     order = F.array(*[F.lit(x) for x in langs])
     ls = labels(graph, vocab).where(F.col("lang").isin(*langs))
-    best = ls.groupBy("s").agg(F.min(F.struct(F.array_position(order, F.col("lang")).alias("pref"), "label", "lang")).alias("m"))
+    pref = F.array_position(order, F.col("lang")).alias("pref")
+    best = ls.groupBy("s").agg(F.min(F.struct(pref, "label", "lang")).alias("m"))
     return best.select("s", F.col("m.label").alias("label"), F.col("m.lang").alias("lang"))
 
 
@@ -221,7 +222,13 @@ def _artworks_base(graph: DataFrame, vocab: Vocabulary) -> DataFrame:
     return class_members(graph, vocab, ARTWORK_CLASSES)
 
 
-ART_OPTIONAL = [("creator", CREATOR), ("movement", MOVEMENT), ("country", COUNTRY), ("material", MATERIAL), ("location", LOCATION)]
+ART_OPTIONAL = [
+    ("creator", CREATOR),
+    ("movement", MOVEMENT),
+    ("country", COUNTRY),
+    ("material", MATERIAL),
+    ("location", LOCATION),
+]
 ART_COLUMNS = ["name", "type", "creator", "movement", "country", "date", "material", "location"]
 
 

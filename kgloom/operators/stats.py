@@ -71,7 +71,8 @@ def faceted_stats(band_rows: DataFrame, genre: str | None, country: str | None,
     selected bands holding them, and selected bands per decade (ascending).
     Columns: ``facet, rank, label, value``.
     """
-    vals = entity_values(band_rows.withColumn("start_year", F.col("start_year").cast("string")), ["genre", "country", "start_year"])
+    as_text = band_rows.withColumn("start_year", F.col("start_year").cast("string"))
+    vals = entity_values(as_text, ["genre", "country", "start_year"])
     selected = vals.select("id").distinct()
     for facet, wanted in (("genre", genre), ("country", country)):
         if wanted is not None:

@@ -153,7 +153,8 @@ def refresh_store(band_rows: DataFrame, store: str) -> DataFrame:
     spark = band_rows.sparkSession
     paths = _paths(store)
     valid = band_rows.where(is_valid_id("id"))
-    catalog = band_catalog_rows(_latest_rows(valid.select("id", "refresh_id", "ord", "name", "genre", "country", "start_year")))
+    chosen = _latest_rows(valid.select("id", "refresh_id", "ord", "name", "genre", "country", "start_year"))
+    catalog = band_catalog_rows(chosen)
     so.write_catalog(catalog, paths["music"])
     so.merge_triples(tr.band_triples(valid), paths["graph"])
     so.write_snapshot(refresh_report(valid), paths["reports"])
@@ -168,7 +169,8 @@ def apply_refresh(run_rows: DataFrame, store: str) -> DataFrame:
     spark = run_rows.sparkSession
     paths = _paths(store)
     valid = run_rows.where(is_valid_id("id"))
-    run_best = band_catalog_rows(_latest_rows(valid.select("id", "refresh_id", "ord", "name", "genre", "country", "start_year")))
+    chosen = _latest_rows(valid.select("id", "refresh_id", "ord", "name", "genre", "country", "start_year"))
+    run_best = band_catalog_rows(chosen)
     schema = run_best.schema
     old = so.read_snapshot(spark, paths["music"], schema)
     kept = old.join(run_best.select("id"), "id", "left_anti")
