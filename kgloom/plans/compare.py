@@ -16,19 +16,24 @@ from kgloom.operators.solutions import band_solutions, shown_solutions
 from kgloom.sources.tables import read_table
 
 
-def _inputs(spark: SparkSession, base_dir: str, other_modes_all: bool = False):
+def _inputs(spark: SparkSession, base_dir: str, reused: bool = False):
+    """Requests, their sides and the tagged cohort rows.
+
+    ``reused`` materialises the tagged rows once, for jobs that read them
+    more than once; a job reading them once streams them straight through.
+    """
     requests = read_table(spark, base_dir, "compare_requests")
-    sides = co.request_sides(requests, other_modes_all)
+    sides = co.request_sides(requests)
     solutions = shown_solutions(read_table(spark, base_dir, "band_rows"))
-    tagged = co.materialize(co.tag_cohorts(solutions, sides))
-    return requests, sides, tagged
+    tagged = co.tag_cohorts(solutions, sides, with_all=False)
+    return requests, sides, (co.materialize(tagged) if reused else tagged)
 
 
 def cohort_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band solutions tagged with every country-mode term their country contains."""
     requests = read_table(spark, base_dir, "compare_requests").where(F.col("mode") == "country")
     sides = co.request_sides(requests)
-    tagged = co.tag_cohorts(shown_solutions(read_table(spark, base_dir, "band_rows")), sides)
+    tagged = co.tag_cohorts(shown_solutions(read_table(spark, base_dir, "band_rows")), sides, with_all=False)
     return co.cohort_rows(tagged, sides)
 
 
@@ -36,7 +41,7 @@ def cohort_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band solutions tagged with every genre-mode term their genre contains."""
     requests = read_table(spark, base_dir, "compare_requests").where(F.col("mode") == "genre")
     sides = co.request_sides(requests)
-    tagged = co.tag_cohorts(shown_solutions(read_table(spark, base_dir, "band_rows")), sides)
+    tagged = co.tag_cohorts(shown_solutions(read_table(spark, base_dir, "band_rows")), sides, with_all=False)
     return co.cohort_rows(tagged, sides)
 
 
@@ -74,7 +79,7 @@ def cohort_peak_decade(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_rare_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of rare pivot values (under 5% of the side's rows) of each side."""
-    _, sides, tagged = _inputs(spark, base_dir)
+    _, sides, tagged = _inputs(spark, base_dir, reused=True)
     return co.rare_shares(tagged, sides)
 
 
@@ -86,7 +91,7 @@ def cohort_winners(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name-pair overlap and shared bands per request."""
-    _, sides, tagged = _inputs(spark, base_dir)
+    _, sides, tagged = _inputs(spark, base_dir, reused=True)
     return co.overlaps(tagged, sides)
 
 
@@ -112,7 +117,7 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     and NULLs; its lists are empty.
     """
     sides = co.request_sides(requests)
-    tagged = co.materialize(co.tag_cohorts(shown_solutions(band_rows), sides))
+    tagged = co.materialize(co.tag_cohorts(shown_solutions(band_rows), sides, with_all=False))
     key = ["request_id", "side"]
     prof = co.side_profile(tagged, sides)
     top = (
