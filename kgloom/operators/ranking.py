@@ -43,12 +43,14 @@ def dense_sequence(df: DataFrame, order: list[str], out_col: str = "seq", partit
     """
     from kgloom.session import work_dir
 
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The range bounds come from a sample; pinning the partitioned rows in the
-    # shared checkpoint folder keeps local numbers and offsets consistent even
-    # if a lost executor forces a recomputation.
+    # Without a partition count, adaptive execution merges small neighbouring
+    # ranges, which keeps them in order.  The range bounds come from a sample;
+    # pinning the partitioned rows in the shared checkpoint folder keeps local
+    # numbers and offsets consistent even if a lost executor forces a
+    # recomputation.
     work_dir(df.sparkSession)
-    parted = df.repartitionByRange(n, *order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    parted = ranged.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
     local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
