@@ -76,3 +76,26 @@ def test_question_search_matches_numpy(spark, sf0001):
     for r in sorted(got, key=lambda r: (r.question_id, r.rank)):
         have.setdefault(r.question_id, []).append((r.id, round(r.score, 5)))
     assert have == want
+
+
+def test_substring_matching_matches_python(spark):
+    import random
+
+    from kgloom.operators.matching import contains_pairs
+
+    rng = random.Random(7)
+    # Random strings made up for the test, over a small alphabet so that matches are common.
+    alphabet = "abcAB %_.çÇ"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(300)] + [None]
+    terms = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 4))) for _ in range(60)] + [None]
+    vdf = spark.createDataFrame([(v,) for v in values], "v string")
+    tdf = spark.createDataFrame([(t,) for t in terms], "t string")
+    want = {
+        (v, t)
+        for v in set(values) - {None}
+        for t in set(terms) - {None}
+        if t.lower() in v.lower()
+    }
+    for limit in (10_000, 0):
+        got = {(r.v, r.t) for r in contains_pairs(vdf, "v", tdf, "t", broadcast_limit=limit).collect()}
+        assert got == want
