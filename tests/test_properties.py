@@ -214,3 +214,13 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf0001, name):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_curated_catalog_survives_dense_triples_round_trip(spark, sf001):
+    from kgloom.operators.catalog import ART_FIELDS, curated_artworks
+    from kgloom.operators.triples import artwork_triples_dense, catalog_from_triples
+
+    curated = curated_artworks(read_table(spark, sf001, "art_rows")).select("id", *ART_FIELDS)
+    rebuilt = catalog_from_triples(artwork_triples_dense(curated))
+    assert curated.count() > 0
+    assert _same(rebuilt, curated)
