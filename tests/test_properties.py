@@ -224,3 +224,14 @@ def test_curated_catalog_survives_dense_triples_round_trip(spark, sf001):
     rebuilt = catalog_from_triples(artwork_triples_dense(curated))
     assert curated.count() > 0
     assert _same(rebuilt, curated)
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf001):
+    from kgloom.plans import catalog
+
+    recent = catalog.filter_recent(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(IsNull(start_year),GreaterThanOrEqual(start_year,2006))]" in recent
+    years = catalog.derive_years(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<ord:bigint,date:string>" in years
+    valid = catalog.drop_invalid_ids(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(id)" in valid and "Not(EqualTo(id,))" in valid
