@@ -235,3 +235,45 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<ord:bigint,date:string>" in years
     valid = catalog.drop_invalid_ids(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(id)" in valid and "Not(EqualTo(id,))" in valid
+
+
+def test_batch_log_ignores_interrupted_attempts_and_skips_replays(spark, tmp_path):
+    from kgloom.streaming.ingest import read_batches, write_batch_once
+
+    log = str(tmp_path / "log")
+    schema = "k int"
+    # An attempt that died before committing: data files but no success marker.
+    spark.createDataFrame([(99,)], schema).write.parquet(f"{log}/batch=000000000000/attempt-crashed")
+    os.remove(os.path.join(log, "batch=000000000000", "attempt-crashed", "_SUCCESS"))
+    assert read_batches(spark, log, spark.createDataFrame([], schema).schema).count() == 0
+    assert write_batch_once(spark.createDataFrame([(1,), (2,)], schema), log, 0)
+    assert not write_batch_once(spark.createDataFrame([(3,)], schema), log, 0)
+    assert write_batch_once(spark.createDataFrame([(4,)], schema), log, 1)
+    got = sorted(r.k for r in read_batches(spark, log, spark.createDataFrame([], schema).schema).collect())
+    assert got == [1, 2, 4]
+
+
+def test_artwork_stream_restart_equals_batch(spark, sf0001, tmp_path):
+    import pyarrow.compute as pc
+
+    from kgloom.sources.tables import ART_ROWS
+    from kgloom.streaming.ingest import ART
+
+    table = pq.read_table(os.path.join(sf0001, "art_rows.parquet"))
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    runs = sorted(set(table.column("refresh_id").to_pylist()))
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    for chunk in (runs[: len(runs) // 2], runs[len(runs) // 2:]):
+        for run in chunk:
+            pq.write_table(table.filter(pc.equal(table.column("refresh_id"), run)), incoming / f"run-{run:04d}.parquet")
+        start_ingest(file_stream(spark, str(incoming), ART_ROWS, max_files_per_trigger=4), ART, store, checkpoint).awaitTermination()
+    rows = spark.read.parquet(str(incoming))
+    valid = rows.where(F.col("id").isNotNull() & (F.col("id") != ""))
+    w = Window.partitionBy("id").orderBy(F.col("refresh_id").desc(), F.col("ord"))
+    fields = ["name", "type", "creator", "movement", "country", "date", "material", "location"]
+    want = valid.withColumn("r", F.row_number().over(w)).where("r = 1").select(
+        "id", "refresh_id", "ord",
+        *[F.coalesce(c, F.lit("N/A" if c == "date" else "Unknown")).alias(c) for c in fields],
+    )
+    assert _same(ART.catalog(spark, store, ART_ROWS), want)
