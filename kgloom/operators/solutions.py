@@ -69,24 +69,6 @@ def shown_solutions(band_rows: DataFrame) -> DataFrame:
     )
 
 
-def band_value_pairs(band_rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct ``(id, facet, value)`` of cleaned non-NULL values of the given columns.
-
-    Text columns are cleaned; the year column is kept as its integer text.
-    """
-    parts = []
-    for c in columns:
-        value = F.col(c).cast("string") if c == "start_year" else clean_text(c)
-        parts.append(F.struct(F.lit(c).alias("facet"), value.alias("value")))
-    return (
-        band_rows.where(is_valid_id("id"))
-        .select("id", F.explode(F.array(*parts)).alias("fv"))
-        .select("id", "fv.facet", "fv.value")
-        .where(F.col("value").isNotNull())
-        .distinct()
-    )
-
-
 def art_values(art_rows: DataFrame) -> DataFrame:
     """Per valid artwork id, the sets of its cleaned names, creators and movements.
 
