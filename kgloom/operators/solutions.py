@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgloom.functions.text import clean_text, is_valid_id, shown_label
+from kgloom.functions.text import UNKNOWN, clean_text, is_valid_id, shown_label
 
 
 def band_values(band_rows: DataFrame) -> DataFrame:
@@ -55,17 +55,30 @@ def shown_solutions(band_rows: DataFrame) -> DataFrame:
     """Band solutions with display columns added.
 
     Adds ``band`` (shown name), ``location`` (shown country, ``Unknown`` when
-    missing) and ``genre_shown``.
+    missing) and ``genre_shown``.  Display labels are computed once per
+    distinct value of a band, before its values are combined.
     """
-    return band_solutions(band_rows).select(
+    vals = band_values(band_rows)
+
+    def pairs(col: str) -> F.Column:
+        return F.transform(col, lambda v: F.struct(v.alias("raw"), shown_label(v).alias("shown")))
+
+    exploded = (
+        vals.select("id", pairs("genres").alias("g"), pairs("countries").alias("c"), "years",
+                    F.explode(pairs("names")).alias("n"))
+        .select("id", "n", "c", "years", F.explode("g").alias("g"))
+        .select("id", "n", "g", "years", F.explode_outer("c").alias("c"))
+        .select("id", "n", "g", "c", F.explode_outer("years").alias("year"))
+    )
+    return exploded.select(
         "id",
-        "name",
-        "genre",
-        "country",
+        F.col("n.raw").alias("name"),
+        F.col("g.raw").alias("genre"),
+        F.col("c.raw").alias("country"),
         "year",
-        shown_label("name").alias("band"),
-        shown_label("country").alias("location"),
-        shown_label("genre").alias("genre_shown"),
+        F.col("n.shown").alias("band"),
+        F.coalesce(F.col("c.shown"), F.lit(UNKNOWN)).alias("location"),
+        F.col("g.shown").alias("genre_shown"),
     )
 
 
