@@ -135,3 +135,16 @@ def test_cohort_tags_keep_lookalikes(spark):
     sides = co.request_sides(requests(spark, [(1, "genre", "rock", "ROCK")]))
     rows = co.cohort_rows(co.tag_cohorts(sols, sides), sides)
     assert rows.where(F.col("side") == 1).count() == rows.where(F.col("side") == 2).count() == 5
+
+
+def test_period_comparison_edges(spark):
+    from kgloom.plans.compare import period_report
+
+    reqs = requests(spark, [(1, "time", "1960-1979", "1980-1970"), (2, "time", " 1970-1979", "rock")])
+    got = {(r.request_id, r.side): (r.total_bands, r.diversity_score, r.avg_founded_year)
+           for r in period_report(reqs, bands(spark, F1_BANDS)).collect()}
+    # 1960-1979: Alder (rock, pop rock), Birch, and Cedar in two countries:
+    # five solutions, three genres, mean (1962 * 2 + 1975 + 1979 * 2) / 5.
+    assert got[(1, 1)] == (5, 60.0, 1971)
+    assert got[(1, 2)] == (0, 0.0, None)
+    assert got[(2, 1)] == (0, 0.0, None) and got[(2, 2)] == (0, 0.0, None)
