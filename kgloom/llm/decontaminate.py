@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 
 from kgloom.llm.words import mix, slices, word_hashes
 
-STEPS, SAMPLED, REPETITIONS, STRIDE = 10, 5, 3, 2
+STEPS, SAMPLED, REPETITIONS, STRIDE = 12, 6, 4, 2
+#: Steps over which two windows that share a key are compared, and the share that must agree.
+LONG_STEPS, LEAST_EQUAL = 32, 0.5
 #: Items of fewer words turn up by chance.
 LEAST_WORDS = 8
 MOST_EDITED = 0.25
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 1 << 24
+#: Pairs of windows that are compared at a time.
+PAIRS = 1 << 20
 
 
 class Index(NamedTuple):
-    """Look-up keys of items: by repetition, sorted, with the item and the word where the window starts."""
+    """The items' words one after another, where each item starts, and by repetition the sorted keys of their windows."""
 
-    items: list[tuple[int, np.ndarray]]
+    ids: list[int]
+    words: np.ndarray
+    first: np.ndarray
     keys: list[np.ndarray]
     at: list[np.ndarray]
     filters: list[np.ndarray]
@@ -45,45 +51,87 @@ class Hit(NamedTuple):
     edits: int
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, repetition: int) -> np.ndarray:
+def _coins(words: np.ndarray, repetition: int) -> np.ndarray:
+    """For each word, a bit for each step: whether a walk that stands on the word moves on."""
+    return mix(words + np.uint64(repetition + 1))
+
+
+def _moves(coins: np.ndarray, step: int) -> np.ndarray:
+    return ((coins >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+
+
+def walk_keys(words: np.ndarray, coins: np.ndarray, starts: np.ndarray, repetition: int) -> np.ndarray:
     """Sampled places of the embeddings of the windows that begin at ``starts``.
 
     At each step the walk writes down the word it stands on; a coin that
     belongs to the step and the word decides whether it moves on.
     """
-    coins = mix(words + np.uint64(repetition + 1))
     sampled = set(np.random.default_rng(repetition).choice(STEPS, SAMPLED, replace=False).tolist())
     at, keys = starts.copy(), np.zeros(len(starts), np.uint64)
     for step in range(max(sampled) + 1):
         if step in sampled:
             keys = keys * np.uint64(0x9E3779B97F4A7C15) + words[at]
-        at += ((coins[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+        at += _moves(coins[at], step)
     return mix(keys)
 
 
+def agreement(
+    words: np.ndarray, coins: np.ndarray, at: np.ndarray, others: np.ndarray, other_coins: np.ndarray,
+    other_at: np.ndarray, other_ends: np.ndarray,
+) -> np.ndarray:
+    """The share of steps at which the embeddings of two windows are equal, up to the end of the second."""
+    at, other_at = at.copy(), other_at.copy()
+    equal, steps = np.zeros(len(at)), np.zeros(len(at))
+    for step in range(LONG_STEPS):
+        inside = other_at < other_ends
+        equal += inside & (words[at] == others[other_at])
+        steps += inside
+        at += _moves(coins[at], step)
+        other_at += _moves(other_coins[other_at], step)
+    return equal / steps
+
+
 def _padded(words: np.ndarray) -> np.ndarray:
-    return np.concatenate((words, np.zeros(STEPS, np.uint64)))
+    return np.concatenate((words, np.zeros(LONG_STEPS, np.uint64)))
 
 
 def build_index(item_ids: list[int], texts: list[str]) -> Index:
     words, first = word_hashes(pa.array(texts, pa.string()))
-    items = [
-        (item_id, words[a:b]) for item_id, a, b in zip(item_ids, first[:-1], first[1:]) if b - a >= LEAST_WORDS
-    ]
-    index = Index(items, [], [], [])
+    long = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
+    starts = np.concatenate([np.zeros(0, np.int64), *(np.arange(first[k], first[k + 1] - SAMPLED + 1) for k in long)])
+    words = _padded(words)
+    index = Index(item_ids, words, first, [], [], [])
     for repetition in range(REPETITIONS):
-        keys = [walk_keys(_padded(w), np.arange(len(w) - SAMPLED + 1), repetition) for _, w in items]
-        at = [np.array([(k, o) for o in range(len(w) - SAMPLED + 1)]) for k, (_, w) in enumerate(items)]
-        flat = np.concatenate([np.zeros(0, np.uint64), *keys])
-        order = np.argsort(flat, kind="stable")
-        index.keys.append(flat[order])
-        index.at.append(np.concatenate([np.zeros((0, 2), np.int64), *at])[order])
+        keys = walk_keys(words, _coins(words, repetition), starts, repetition)
+        order = np.argsort(keys, kind="stable")
+        index.keys.append(keys[order])
+        index.at.append(starts[order])
         seen = np.zeros(1 << 22, bool)
-        seen[flat & np.uint64(len(seen) - 1)] = True
+        seen[keys & np.uint64(len(seen) - 1)] = True
         index.filters.append(seen)
     return index
 
 
+def _candidates(index: Index, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``words`` and in the index whose windows share a key and mostly agree."""
+    starts, padded = np.arange(0, len(words), STRIDE), _padded(words)
+    for repetition in range(REPETITIONS if len(index.at[0]) else 0):
+        coins, item_coins = _coins(padded, repetition), _coins(index.words, repetition)
+        keys = walk_keys(padded, coins, starts, repetition)
+        passed = np.flatnonzero(index.filters[repetition][keys & np.uint64((1 << 22) - 1)])
+        low = np.searchsorted(index.keys[repetition], keys[passed], "left")
+        counts = np.searchsorted(index.keys[repetition], keys[passed], "right") - low
+        ends = np.cumsum(counts)
+        for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+            pairs = np.arange(start, min(start + PAIRS, int(ends[-1])))
+            which = np.searchsorted(ends, pairs, "right")
+            at = starts[passed[which]]
+            item_at = index.at[repetition][low[which] + pairs - (ends - counts)[which]]
+            item_ends = index.first[np.searchsorted(index.first, item_at, "right")]
+            alike = agreement(padded, coins, at, index.words, item_coins, item_at, item_ends) >= LEAST_EQUAL
+            yield at[alike], item_at[alike]
+
+
 def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     """The fewest word edits that turn ``item`` into some stretch of ``window``, and where that ends."""
     costs = np.zeros(len(window) + 1, np.int64)
@@ -97,43 +145,40 @@ def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 
 def _confirm(words: np.ndarray, item_id: int, item: np.ndarray, start: int) -> Hit | None:
-    most = int(MOST_EDITED * len(item))
-    low, high = max(0, start - most), min(len(words), start + len(item) + most)
+    """The item in the words around the place where it should start, if at most ``MOST_EDITED`` of it is edited."""
     if start >= 0 and np.array_equal(words[start : start + len(item)], item):
         return Hit(item_id, start, start + len(item), 0)
+    most = int(MOST_EDITED * len(item))
+    low, high = max(0, start - most), min(len(words), start + len(item) + most)
     window = words[low:high]
-    if np.isin(item, window).sum() < len(item) - most:
+    there = set(window.tolist())
+    if sum(word in there for word in item.tolist()) < len(item) - most:
         return None
     edits, end = edit_distance(item, window)
     if edits > most:
         return None
-    back, length = edit_distance(item[::-1], window[:end][::-1])
-    return Hit(item_id, low + end - length, low + end, min(edits, back))
+    _, length = edit_distance(item[::-1], window[:end][::-1])
+    return Hit(item_id, low + end - length, low + end, edits)
 
 
 def find_items(index: Index, texts: pa.Array) -> list[list[Hit]]:
     """For each text, the items that stand in it, each at its closest place."""
     words, first = word_hashes(texts)
     found: list[dict[int, Hit]] = [{} for _ in range(len(texts))]
-    starts, padded = np.arange(0, len(words), STRIDE), _padded(words)
     tried = set()
-    for repetition in range(REPETITIONS if len(index.items) else 0):
-        keys = walk_keys(padded, starts, repetition)
-        passed = np.flatnonzero(index.filters[repetition][keys & np.uint64((1 << 22) - 1)])
-        low = np.searchsorted(index.keys[repetition], keys[passed], "left")
-        high = np.searchsorted(index.keys[repetition], keys[passed], "right")
-        for k, a, b in zip(passed[low < high], low[low < high], high[low < high]):
-            word = int(starts[k])
-            doc = int(np.searchsorted(first, word, "right")) - 1
-            for which, offset in index.at[repetition][a:b].tolist():
-                place = (doc, which, word - offset)
-                if place in tried or which in found[doc] and found[doc][which].edits == 0:
-                    continue
-                tried.add(place)
-                item_id, item = index.items[which]
-                hit = _confirm(words[first[doc] : first[doc + 1]], item_id, item, word - offset - int(first[doc]))
-                if hit and (which not in found[doc] or hit.edits < found[doc][which].edits):
-                    found[doc][which] = hit
+    for at, item_at in _candidates(index, words):
+        docs, items = (np.searchsorted(f, x, "right") - 1 for f, x in ((first, at), (index.first, item_at)))
+        begins = at - first[docs] - (item_at - index.first[items])
+        for place in zip(docs.tolist(), items.tolist(), begins.tolist()):
+            doc, which, start = place
+            best = found[doc].get(which)
+            if place in tried or best and best.edits == 0:
+                continue
+            tried.add(place)
+            item = index.words[index.first[which] : index.first[which + 1]]
+            hit = _confirm(words[first[doc] : first[doc + 1]], index.ids[which], item, start)
+            if hit and (best is None or hit.edits < best.edits):
+                found[doc][which] = hit
     return [sorted(hits.values()) for hits in found]
 
 
