@@ -1,7 +1,6 @@
 """Natural-language questions: intent extraction and genre trends per place and period.
 
-Questions are parsed with two regular expressions into a location and a
-number of years.  Answers come from band solutions pre-aggregated per
+Questions are parsed word by word into a location and a number of years.  Answers come from band solutions pre-aggregated per
 (country, genre, year); each distinct intent matches the country vocabulary,
 not the rows, so many questions about the same place cost one aggregation.
 """
@@ -16,25 +15,44 @@ from kgloom.operators.matching import contains_pairs
 from kgloom.operators.ranking import top_k
 from kgloom.operators.solutions import band_solutions
 
-# Location: after the leftmost workable whole word "in" or "from", the
-# shortest run of letters and white space that reaches " in the last" or the
-# end of the text.
-LOCATION_PATTERN = r"(?U)\b(in|from)\s+([a-zA-Z\s]+?)(?=\s+in\s+the\s+last|\s*$)"
 # Years: N of the first "last N years".
 YEARS_PATTERN = r"(?U)last\s+([0-9]+)\s+years"
 
 
+def place_asked_for(text: F.Column) -> F.Column:
+    """The place that a lower-case question names after "in" or "from"; NULL if it names none.
+
+    The text is taken apart into words and the blanks between them.  A place
+    runs from the word after "in" or "from" to the next "in the last", or to
+    the end.  The first such run that has only letters a-z is the place.
+    """
+    parts = F.regexp_extract_all(text, F.lit(r"(?U)\s+|\S+"), F.lit(0))
+    size = F.size(parts)
+    # Words and blanks take turns, so the next word is two parts on; get() is NULL beyond the end.
+    period = lambda at: (
+        (F.get(parts, at) == "in") & (F.get(parts, at + 2) == "the") & F.get(parts, at + 4).startswith("last")
+    )
+    positions = F.sequence(F.lit(0), size)
+    stops = F.filter(positions, lambda at: (at == size) | F.coalesce(period(at), F.lit(False)))
+    leads = F.filter(positions, lambda at: (at + 2 < size) & F.get(parts, at).rlike(r"(?U)\b(in|from)$"))
+
+    def run_after(lead: F.Column) -> F.Column:
+        stop = F.array_min(F.filter(stops, lambda at: at > lead + 2))
+        return F.array_join(F.slice(parts, lead + 3, stop - lead - 2), "")
+
+    runs = F.filter(F.transform(leads, run_after), lambda run: ~run.rlike(r"(?U)[^a-z\s]"))
+    return F.regexp_replace(F.get(runs, F.lit(0)), r"(?U)^\s+|\s+$", "")
+
+
 def extract_intents(questions: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``location``, ``years`` and ``valid`` parsed from the lower-cased text.
 
-    ``location`` is trimmed and NULL when no position works (or only white
-    space remains); ``years`` is NULL when absent or beyond 32 bits.
+    ``location`` is NULL when no place is named; ``years`` is NULL when absent
+    or beyond 32 bits.
     """
     t = F.lower(F.col(text_col))
-    loc = F.regexp_extract(t, LOCATION_PATTERN, 2)
-    loc = F.nullif(F.regexp_replace(loc, r"(?U)^\s+|\s+$", ""), F.lit(""))
     years = F.nullif(F.regexp_extract(t, YEARS_PATTERN, 1), F.lit("")).try_cast("int")
-    return questions.withColumns({"location": loc, "years": years}).withColumn(
+    return questions.withColumns({"location": place_asked_for(t), "years": years}).withColumn(
         "valid", F.col("location").isNotNull()
     )
 
