@@ -110,14 +110,16 @@ def exclusive_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     """The full two-sided report, one row per request and side.
 
+    Requests in modes other than ``country`` and ``genre`` compare all bands
+    with all bands.
     Scalars: size, distinct bands, diversity, mean year, era, peak decade,
     rare share, overlap and shared bands.  Lists: top three values, decades
     as ``1970s: N`` in ascending order, common and exclusive values.  The
     winners are repeated on both rows of a request.  An empty side has zeros
     and NULLs; its lists are empty.
     """
-    sides = co.request_sides(requests)
-    tagged = co.materialize(co.tag_cohorts(shown_solutions(band_rows), sides, with_all=False))
+    sides = co.request_sides(requests, other_modes_all=True)
+    tagged = co.materialize(co.tag_cohorts(shown_solutions(band_rows), sides))
     key = ["request_id", "side"]
     prof = co.side_profile(tagged, sides)
     top = (
@@ -189,7 +191,7 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
 
 
 def compare_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full comparison report for every country or genre request."""
+    """The full comparison report for every request."""
     return compare_report(read_table(spark, base_dir, "compare_requests"), read_table(spark, base_dir, "band_rows"))
 
 

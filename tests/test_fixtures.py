@@ -148,3 +148,10 @@ def test_period_comparison_edges(spark):
     assert got[(1, 1)] == (5, 60.0, 1971)
     assert got[(1, 2)] == (0, 0.0, None)
     assert got[(2, 1)] == (0, 0.0, None) and got[(2, 2)] == (0, 0.0, None)
+
+
+def test_every_request_is_compared(spark):
+    """Stray modes compare all bands with all bands."""
+    asked = requests(spark, [(1, "genre", "rock", "pop"), (2, "decade", "x", "y"), (3, "time", "1970-1979", None)])
+    report = compare_report(asked, bands(spark, F1_BANDS)).collect()
+    assert sorted({(r.request_id, r.side) for r in report}) == [(k, side) for k in (1, 2, 3) for side in (1, 2)]
