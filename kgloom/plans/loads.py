@@ -3,7 +3,8 @@
 A store is a folder (local or on a shared file system) holding
 ``catalog/music``, ``catalog/art``, ``catalog/art_curated`` (versioned
 snapshots), ``graph`` (the triple set, partitioned by predicate), ``stats``,
-``reports`` and ``comparisons``.  The library functions take the input
+``reports`` (of loads), ``refreshes`` (a report row per run) and
+``comparisons``.  The library functions take the input
 DataFrame and the store location; the ``(spark, base_dir)`` jobs read the
 input tables and use a new store under the session's shared work folder.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kgloom.functions.text import NO_DATE, is_valid_id, or_unknown
 from kgloom.operators import catalog as cat
@@ -35,6 +37,7 @@ def _paths(store: str) -> dict[str, str]:
         "graph": f"{base}/graph",
         "stats": f"{base}/stats",
         "reports": f"{base}/reports",
+        "refreshes": f"{base}/refreshes",
         "comparisons": f"{base}/comparisons",
     }
 
@@ -99,95 +102,88 @@ def curate_art(art_rows: DataFrame, store: str, k: int = 10) -> DataFrame:
     return stored.select("id", *cat.ART_FIELDS, "name_lower", "movement_lower")
 
 
-def _latest_rows(rows: DataFrame) -> DataFrame:
-    """Per id, the row of its greatest ``refresh_id`` and, within it, the smallest ``ord``."""
-    others = [c for c in rows.columns if c not in ("id", "refresh_id", "ord")]
-    best = rows.groupBy("id").agg(
-        F.max(F.struct(F.col("refresh_id"), (-F.col("ord")).alias("neg"), *others)).alias("m")
-    )
-    return best.select(
-        "id", F.col("m.refresh_id").alias("refresh_id"), (-F.col("m.neg")).alias("ord"), *[F.col(f"m.{c}") for c in others]
-    )
+REFRESHED_BANDS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("refresh_id", T.IntegerType()),
+        T.StructField("ord", T.LongType()),
+        *(T.StructField(c, T.StringType()) for c in ("name", "genre", "country", "year")),
+        T.StructField("first_run", T.IntegerType()),
+    ]
+)
+RUN_ITEMS = "refresh_id int, items long"
 
 
-def band_catalog_rows(rows: DataFrame) -> DataFrame:
-    """Band catalog values of chosen rows: defaults for missing name, genre, country and year."""
+def band_entries(rows: DataFrame) -> DataFrame:
+    """Every row of a band extract as a catalog entry of the run that delivered it."""
     return rows.select(
         "id",
-        "refresh_id",
+        F.col("refresh_id").cast("int").alias("refresh_id"),
         "ord",
         *[or_unknown(c).alias(c) for c in ("name", "genre", "country")],
         F.coalesce(F.col("start_year").cast("string"), F.lit(NO_DATE)).alias("year"),
+        F.col("refresh_id").cast("int").alias("first_run"),
+    )
+
+
+def upsert_bands(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per id, the entry of its latest run, there the one with the smallest ``ord``; and its first run.
+
+    Entries without a run are older than all others.  The order in which runs
+    are applied, and how often, makes no difference.
+    """
+    values = ["name", "genre", "country", "year"]
+    every = stored.select(*REFRESHED_BANDS.names).unionByName(entries)
+    best = every.groupBy("id").agg(
+        F.max(F.struct("refresh_id", (-F.col("ord")).alias("back"), *values)).alias("entry"),
+        F.min("first_run").alias("first_run"),
+    )
+    return best.select(
+        "id", "entry.refresh_id", (-F.col("entry.back")).alias("ord"), *(f"entry.{c}" for c in values), "first_run"
     )
 
 
-def refresh_report(rows: DataFrame, domain: str = "music") -> DataFrame:
-    """One report row per refresh run: rows, bands first seen and catalog size so far."""
-    items = rows.groupBy("refresh_id").agg(F.count(F.lit(1)).alias("items"))
-    first = rows.groupBy("id").agg(F.min("refresh_id").alias("refresh_id"))
-    new = first.groupBy("refresh_id").agg(F.count(F.lit(1)).alias("new_bands"))
-    per_run = items.join(new, "refresh_id", "left").withColumn("new_bands", F.coalesce("new_bands", F.lit(0)))
+def refresh_report(items: DataFrame, catalog: DataFrame, domain: str = "music") -> DataFrame:
+    """One report row per refresh run: its rows, the bands it brought first, and the catalog's size then."""
+    first = catalog.groupBy(F.col("first_run").alias("refresh_id")).agg(F.count(F.lit(1)).alias("new_bands"))
     # One row per run, so the running total is a window over a small aggregate.
     running = Window.partitionBy("domain").orderBy("refresh_id").rowsBetween(Window.unboundedPreceding, 0)
-    return per_run.withColumn("domain", F.lit(domain)).select(
-        "domain",
-        F.col("refresh_id").cast("int"),
-        F.lit("success").alias("status"),
-        F.col("items").cast("long"),
-        F.col("new_bands").cast("long"),
-        F.sum("new_bands").over(running).cast("long").alias("catalog_size"),
+    return (
+        first.join(items, "refresh_id", "full")
+        .withColumn("domain", F.lit(domain))
+        .withColumn("new_bands", F.coalesce("new_bands", F.lit(0)))
+        .withColumn("catalog_size", F.sum("new_bands").over(running).cast("long"))
+        .where("items is not null")
+        .select("domain", "refresh_id", F.lit("success").alias("status"), "items", "new_bands", "catalog_size")
     )
 
 
 def refresh_store(band_rows: DataFrame, store: str) -> DataFrame:
-    """Apply every refresh run of a band extract to the store, in ``refresh_id`` order.
-
-    Each run upserts the catalog by band (the run's smallest-ord row wins,
-    later runs win over earlier ones, absent bands keep their entry) and
-    grows the graph; nothing is deleted.  Applying the runs one after another
-    equals taking, per band, its latest run's smallest-ord row and the union
-    of all triples, so all runs are applied in one pass.  The report has one
-    row per run.  Re-running on the same input yields the same catalog,
-    graph and report.
+    """Apply the refresh runs of a band extract, one or many, to a store that may hold earlier ones.
+
+    A run upserts the catalog by band: its smallest-ord row replaces what
+    earlier runs delivered, bands it lacks keep their entry, and an older run
+    applied late never replaces newer values.  The graph grows by the runs'
+    triples; nothing is deleted from it.  Because later runs win whatever the
+    order, all runs of the extract are applied in one pass.  The stored report
+    keeps one row per run.  Applying the same rows again, after a stop or by
+    mistake, changes neither store nor report.  Returns the report.
     """
     spark = band_rows.sparkSession
     paths = _paths(store)
     valid = band_rows.where(is_valid_id("id"))
-    chosen = _latest_rows(valid.select("id", "refresh_id", "ord", "name", "genre", "country", "start_year"))
-    catalog = band_catalog_rows(chosen)
-    so.write_catalog(catalog, paths["music"])
+    stored = so.read_snapshot(spark, paths["music"], REFRESHED_BANDS)
+    for field in REFRESHED_BANDS:
+        if field.name not in stored.columns:  # a catalog loaded as a whole knows no runs
+            stored = stored.withColumn(field.name, F.lit(None).cast(field.dataType))
+    so.write_catalog(upsert_bands(stored, band_entries(valid)), paths["music"])
     so.merge_triples(tr.band_triples(valid), paths["graph"])
-    so.write_snapshot(refresh_report(valid), paths["reports"])
-    return so.read_snapshot(spark, paths["reports"])
-
-
-def apply_refresh(run_rows: DataFrame, store: str) -> DataFrame:
-    """Apply one refresh run incrementally: upsert the catalog, merge its triples, append its report.
-
-    Returns the report row of the run.
-    """
-    spark = run_rows.sparkSession
-    paths = _paths(store)
-    valid = run_rows.where(is_valid_id("id"))
-    chosen = _latest_rows(valid.select("id", "refresh_id", "ord", "name", "genre", "country", "start_year"))
-    run_best = band_catalog_rows(chosen)
-    schema = run_best.schema
-    old = so.read_snapshot(spark, paths["music"], schema)
-    kept = old.join(run_best.select("id"), "id", "left_anti")
-    new_ids = run_best.select("id").join(old.select("id"), "id", "left_anti")
-    so.write_catalog(kept.unionByName(run_best), paths["music"])
-    so.merge_triples(tr.band_triples(valid), paths["graph"])
-    stored = so.read_snapshot(spark, paths["music"])
-    report = valid.groupBy("refresh_id").agg(F.count(F.lit(1)).alias("items")).select(
-        F.lit("music").alias("domain"),
-        F.col("refresh_id").cast("int"),
-        F.lit("success").alias("status"),
-        F.col("items").cast("long"),
-        F.lit(new_ids.count()).cast("long").alias("new_bands"),
-        F.lit(stored.count()).cast("long").alias("catalog_size"),
-    )
-    so.append_log(report, paths["reports"] + "_runs")
-    return report
+    items = valid.groupBy(F.col("refresh_id").cast("int").alias("refresh_id")).agg(F.count(F.lit(1)).alias("items"))
+    earlier = so.read_snapshot(spark, paths["refreshes"], T.StructType.fromDDL(RUN_ITEMS))
+    kept = earlier.select("refresh_id", "items").join(items, "refresh_id", "left_anti")
+    catalog = so.read_snapshot(spark, paths["music"])
+    so.write_snapshot(refresh_report(kept.unionByName(items), catalog), paths["refreshes"])
+    return so.read_snapshot(spark, paths["refreshes"])
 
 
 def merge_runs(band_rows: DataFrame, store: str) -> DataFrame:
@@ -197,7 +193,7 @@ def merge_runs(band_rows: DataFrame, store: str) -> DataFrame:
     exactly the union of their triples: it is merged in one pass (one
     anti-join against the store, one append).  The last run is then merged
     again, which adds nothing.  Weekly operation merges one run at a time
-    with :func:`apply_refresh`.  Returns the stored triple set.
+    with :func:`refresh_store`.  Returns the stored triple set.
     """
     spark = band_rows.sparkSession
     location = _paths(store)["graph"]

@@ -1,10 +1,11 @@
 """Storage of catalogs, triple graphs, statistics, logs and exports as Parquet, JSON, CSV or text.
 
-Nothing here deletes data.  A table that is *replaced* (a catalog snapshot,
-a statistics table) is written to a new version folder under its location,
-and readers take the latest version whose write committed (it has a
-``_SUCCESS`` marker); an interrupted write leaves an uncommitted folder that
-readers ignore.  A table that *grows* (the triple graph, logs) only
+A table that is *replaced* (a catalog snapshot, a statistics table) is written
+to a new version folder under its location, and readers take the latest
+version whose write committed (it has a ``_SUCCESS`` marker); an interrupted
+write leaves an uncommitted folder that readers ignore.  Once a version has
+committed, earlier ones that this process wrote are removed; those of other
+processes, which may still be read, are left to their owner.  A table that *grows* (the triple graph, logs) only
 receives appends, and a merge appends exactly the rows not yet stored, so
 re-running it adds nothing.  Paths may be local or on any Hadoop file
 system.
@@ -55,10 +56,23 @@ def _new_version_name() -> str:
     return f"{SNAPSHOT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+# Version folders that this process wrote.
+_written: set[str] = set()
+
+
 def write_snapshot(df: DataFrame, location: str) -> str:
-    """Write ``df`` as the new current version of the table at ``location``; returns its folder."""
+    """Write ``df`` as the new current version of the table at ``location``; returns its folder.
+
+    ``df`` may read the version it replaces; a DataFrame of that version
+    can't be read afterwards.
+    """
     folder = f"{location.rstrip('/')}/{_new_version_name()}"
     df.write.mode("errorifexists").parquet(folder)
+    for replaced in [f for f in _written if f.rpartition("/")[0] == folder.rpartition("/")[0]]:
+        fs, path = _fs(df.sparkSession, replaced)
+        fs.delete(path, True)
+        _written.discard(replaced)
+    _written.add(folder)
     return folder
 
 
@@ -200,7 +214,8 @@ def read_bindings(
 
     Each file holds one document; ``pos`` is the 0-based position of the
     solution in its document and ``file`` the document's path.  An unbound
-    variable is NULL; ``types`` casts variables (e.g. ``{"year": "int"}``).
+    variable is NULL; ``types`` casts variables (e.g. ``{"year": "int"}``), and
+    a value that isn't of its type is NULL.
     Partition folders (``key=value``) become columns as usual.
     """
     types = types or {}
@@ -214,5 +229,5 @@ def read_bindings(
     values = []
     for v in variables:
         value = F.col("b").getItem(v).getField("value")
-        values.append((value.cast(types[v]) if v in types else value).alias(v))
+        values.append((value.try_cast(types[v]) if v in types else value).alias(v))
     return rows.select(*extra, "file", F.col("pos").cast("long").alias("pos"), *values)

@@ -87,16 +87,51 @@ def test_catalog_snapshot_replaces_whole_table(spark):
     assert [r.id for r in so.read_snapshot(spark, location).collect()] == ["b1"]
 
 
-def test_incremental_refresh_equals_bulk_refresh(spark, sf0001):
-    rows = read_table(spark, sf0001, "band_rows")
-    bulk_store = fresh_location(spark, "bulk")
-    bulk = {r.refresh_id: r for r in loads.refresh_store(rows, bulk_store).collect()}
-    inc_store = fresh_location(spark, "incremental")
-    for run in sorted(bulk)[:4]:
-        row = loads.apply_refresh(rows.where(F.col("refresh_id") == run), inc_store).first()
-        assert (row.items, row.new_bands, row.catalog_size) == (
-            bulk[run]["items"], bulk[run]["new_bands"], bulk[run]["catalog_size"],
-        )
+def test_replaced_snapshots_leave_no_rows(spark):
+    location = fresh_location(spark, "catalog")
+    so.write_catalog(band_catalog(bands(spark, F1_BANDS)), location)
+    so.write_catalog(band_catalog(bands(spark, F1_BANDS[:3])), location)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(location).count() == 1
+
+
+def stored_state(spark, store):
+    """Catalog, graph and refresh report of a store, as sets of rows."""
+    paths = loads._paths(store)
+    tables = [so.read_snapshot(spark, paths[t]) for t in ("music", "refreshes")] + [so.read_graph_store(spark, paths["graph"])]
+    return [sorted(map(tuple, t.select(*sorted(t.columns)).collect()), key=repr) for t in tables]
+
+
+def test_refresh_runs_give_one_store_in_any_order(spark, sf0001):
+    """All runs at once, one by one with a replay of an old one, and in reverse."""
+    rows = read_table(spark, sf0001, "band_rows").where("refresh_id <= 4").checkpoint()
+    stores = []
+    for steps in ([rows], [rows.where(F.col("refresh_id") == r) for r in (1, 2, 3, 1, 4)],
+                  [rows.where("refresh_id > 2"), rows.where("refresh_id <= 2")]):
+        store = fresh_location(spark, "refreshed")
+        for step in steps:
+            loads.refresh_store(step, store)
+        stores.append(stored_state(spark, store))
+    assert stores[0] == stores[1] == stores[2]
+
+
+def test_refresh_keeps_bands_that_a_run_lacks(spark):
+    store = fresh_location(spark, "refreshed")
+    loads.refresh_store(bands(spark, [(1, "b1", "Old", "rock", None, None, None, None)], refresh_id=1), store)
+    loads.refresh_store(bands(spark, [(2, "b2", "New", None, None, 1990, None, None)], refresh_id=2), store)
+    catalog, report, graph = stored_state(spark, store)
+    assert len(catalog) == len(report) == 2 and {"Old", "New"} <= {value for triple in graph for value in triple}
+
+
+def test_refresh_after_a_stop_between_catalog_and_graph(spark, sf0001, monkeypatch):
+    rows = read_table(spark, sf0001, "band_rows").where("refresh_id <= 2").checkpoint()
+    whole, stopped = fresh_location(spark, "whole"), fresh_location(spark, "stopped")
+    loads.refresh_store(rows, whole)
+    with monkeypatch.context() as broken:
+        broken.setattr(so, "merge_triples", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.refresh_store(rows, stopped)
+    loads.refresh_store(rows, stopped)
+    assert stored_state(spark, whole) == stored_state(spark, stopped)
 
 
 def test_csv_export_parses_back(spark, sf001):
