@@ -1,53 +1,102 @@
-"""Text embeddings of band descriptions by feature hashing.
-
-A band's description is its names, genres and countries.  Each lower-case
-word is hashed into one of ``dim`` buckets with a hashed sign, counts are
-summed per bucket and the vector is scaled to unit length.  This is a
-bag-of-words embedding computed entirely with built-in expressions; it
-needs no model files, and descriptions with shared words point in similar
-directions, which is what cosine search over them relies on.
+"""Sparse text embeddings of bands, and the bands closest to free-text questions.
+
+A text's embedding has one coordinate per distinct word, weighted by how rare
+the word is among all bands, more if it names a genre or country, and scaled
+to unit length.  Needing no model files, it compares texts by what they share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgloom.functions.text import is_valid_id
+from kgloom.operators.ranking import top_k
 from kgloom.operators.solutions import band_values
 
+#: How much more a word of a genre or country label weighs than another of equal rarity.
+LABEL_BOOST = 4.0
+#: A word in more than this share of the texts is left out of a question that has others.
+COMMON_SHARE = 0.3
+
+
+def words_of(text: Column) -> Column:
+    """The distinct lower-case words of a text: runs of letters and digits."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+
+
+def band_descriptions(band_rows: DataFrame, band_texts: DataFrame) -> DataFrame:
+    """``id, name, text, labels`` per band: its first name, all that is said of it, and its genres and countries."""
+    values = band_values(band_rows)
+    names = band_rows.where(is_valid_id("id")).groupBy("id").agg(F.min_by("name", "ord").alias("name"))
+    said = band_texts.where("description is not null").groupBy("band_id").agg(
+        F.array_sort(F.collect_set("description")).alias("descriptions")
+    )
+    labels = F.concat_ws(", ", "genres", "countries")
+    return (
+        names.join(values, "id", "left")
+        .join(said, F.col("id") == said["band_id"], "left")
+        .select("id", "name", F.concat_ws(". ", "names", labels, "descriptions").alias("text"), labels.alias("labels"))
+    )
+
+
+def word_weights(bands: DataFrame) -> DataFrame:
+    """``word, weight, common`` for every word of the bands' texts."""
+    total = bands.count()
+    seen = bands.select(F.explode(words_of(F.col("text"))).alias("word"), "labels")
+    counts = seen.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    labels = bands.select("labels").distinct().select(F.explode(words_of(F.col("labels"))).alias("word")).distinct()
+    return counts.join(labels.withColumn("label", F.lit(LABEL_BOOST)), "word", "left").select(
+        "word",
+        (F.log1p(F.lit(total) / F.col("n")) * F.coalesce("label", F.lit(1.0))).alias("weight"),
+        (F.col("n") > COMMON_SHARE * total).alias("common"),
+    )
+
 
-def band_descriptions(band_rows: DataFrame) -> DataFrame:
-    """``id, text``: the band's sorted names, genres and countries joined into one text."""
-    vals = band_values(band_rows)
-    parts = [F.array_join(F.array_sort(c), ", ") for c in ("names", "genres", "countries")]
-    return vals.select("id", F.concat_ws(". ", *parts).alias("text"))
+def embed_words(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """``key, word, weight``: the coordinates of each text's unit vector; words without a weight don't count."""
+    known = texts.select(key, F.explode("words").alias("word")).join(weights.select("word", "weight"), "word")
+    norms = known.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    return known.join(norms, key).select(key, "word", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def hashed_embeddings(texts: DataFrame, dim: int = 64, key: str = "id", text: str = "text") -> DataFrame:
-    """``key, text, vector``: unit-length signed feature-hashing vectors of the words of ``text``.
+def closest_bands(questions: DataFrame, bands: DataFrame, k: int = 10) -> DataFrame:
+    """``question_id, rank, id, name, score``: the ``k`` bands with the most similar text for each question.
 
-    Computed row by row in one projection (no shuffle): each word's bucket
-    and sign come from two hashes, and one pass over the words adds each
-    sign into its bucket.
+    Questions are reduced to the words that tell bands apart (to common ones
+    if they have no others), and each distinct set of words is answered once.
+    Bands that share none of them score 0 and fill up short lists by id.
+    Questions that share no word with any band have no rows.
     """
-    words = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    buckets = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(dim)).cast("int"))
-    signs = F.transform(
-        words, lambda w: F.when(F.pmod(F.xxhash64(F.concat(F.lit("sign:"), w)), F.lit(2)) == 0, 1.0).otherwise(-1.0)
+    weights = word_weights(bands).checkpoint()
+    vectors = embed_words(bands.select("id", words_of(F.col("text")).alias("words")), "id", weights)
+    asked = (
+        questions.select("question_id", F.explode(words_of(F.col("text"))).alias("word"))
+        .join(weights, "word")
+        .groupBy("question_id")
+        .agg(
+            F.array_sort(F.collect_set(F.when(~F.col("common"), F.col("word")))).alias("telling"),
+            F.array_sort(F.collect_set("word")).alias("all"),
+        )
+        .select("question_id", F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("all")).alias("words"))
     )
-    pairs = F.arrays_zip(buckets.alias("b"), signs.alias("s"))
-    raw = F.aggregate(
-        pairs,
-        F.array_repeat(F.lit(0.0), dim),
-        lambda acc, p: F.transform(acc, lambda x, i: x + F.when(i == p["b"], p["s"]).otherwise(0.0)),
+    sets = asked.select("words").distinct().withColumn("asked", F.concat_ws(" ", "words"))
+    scores = (
+        embed_words(sets, "asked", weights)
+        .withColumnRenamed("weight", "wanted")
+        .join(vectors, "word")
+        .groupBy("asked", "id")
+        .agg(F.sum(F.col("wanted") * F.col("weight")).alias("score"))
     )
-    with_raw = texts.select(key, text, raw.alias("raw"))
-    norm = F.sqrt(F.aggregate(F.transform("raw", lambda x: x * x), F.lit(0.0), lambda acc, x: acc + x))
-    # The norm enters the lambda as an array of copies, so it is computed
-    # once per row rather than once per coordinate.
-    unit = F.zip_with(
-        "raw",
-        F.array_repeat(norm, dim),
-        lambda x, n: F.when(n > 0, x / n).otherwise(F.lit(0.0)).cast("float"),
+    first_ids = [r.id for r in bands.select("id").orderBy("id").limit(k).collect()]
+    fillers = sets.select("asked", F.explode(F.array(*map(F.lit, first_ids)).cast("array<string>")).alias("id"))
+    every = scores.unionByName(fillers.withColumn("score", F.lit(0.0)))
+    # Equal texts must tie exactly, whatever order their products were added in.
+    scored = every.groupBy("asked", "id").agg(F.round(F.max("score"), 9).alias("score"))
+    best = top_k(scored, [F.col("score").desc(), F.col("id")], k, per=["asked"])
+    return (
+        asked.withColumn("asked", F.concat_ws(" ", "words"))
+        .join(best, "asked")
+        .join(bands.select("id", "name"), "id")
+        .select("question_id", F.col("rank").cast("int").alias("rank"), "id", "name", "score")
     )
-    return with_raw.select(key, text, unit.alias("vector"))

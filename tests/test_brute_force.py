@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
-import xxhash
+import pytest
 
+from kgloom.operators import embed
 from kgloom.plans import catalog, vectors
+from rows import bands
 
 
 def test_search_keys_are_unicode_lower_case(spark, sf001, data_root):
@@ -27,55 +31,45 @@ def test_search_keys_are_unicode_lower_case(spark, sf001, data_root):
         assert got == want
 
 
-def _signed(h: int) -> int:
-    return h - (1 << 64) if h >= 1 << 63 else h
-
-
-def _embed(text: str, dim: int = 64) -> list[float]:
-    vec = [0.0] * dim
-    for w in re.split(r"[^\w]+|_", text.lower()):
-        if not w:
-            continue
-        bucket = _signed(xxhash.xxh64_intdigest(w.encode(), seed=42)) % dim
-        sign = 1.0 if _signed(xxhash.xxh64_intdigest(("sign:" + w).encode(), seed=42)) % 2 == 0 else -1.0
-        vec[bucket] += sign
-    norm = sum(x * x for x in vec) ** 0.5
-    return [x / norm if norm else 0.0 for x in vec]
-
-
-def test_band_text_embeddings_match_plain_hashing(spark, sf0001):
-    rows = vectors.embed_band_texts(spark, sf0001).collect()
-    assert rows
-    for r in rows:
-        want = _embed(r.text)
-        assert len(r.vector) == 64
-        assert all(abs(a - b) < 1e-6 for a, b in zip(r.vector, want)), r.text
-
-
-def test_question_search_matches_numpy(spark, sf0001):
-    import numpy as np
-
-    got = vectors.search_bands_by_question(spark, sf0001).collect()
-    bands = vectors.embed_band_texts(spark, sf0001).collect()
-    questions = pq.read_table(os.path.join(sf0001, "questions.parquet")).to_pylist()
-    ids = sorted(r.id for r in bands)
-    vec = {r.id: np.asarray(r.vector, dtype=np.float64) for r in bands}
-    x = np.stack([vec[i] for i in ids])
-    norms = np.linalg.norm(x, axis=1)
-    want = {}
-    for q in questions:
-        v = np.asarray(_embed(q["text"] or ""), dtype=np.float32).astype(np.float64)
-        if not np.linalg.norm(v):
-            continue
-        keep = norms > 0
-        sims = (x[keep] @ v) / (norms[keep] * np.linalg.norm(v))
-        kept = [i for i, k in zip(ids, keep) if k]
-        order = sorted(range(len(kept)), key=lambda j: (-sims[j], kept[j]))[:10]
-        want[q["question_id"]] = [(kept[j], round(float(sims[j]), 5)) for j in order]
-    have = {}
-    for r in sorted(got, key=lambda r: (r.question_id, r.rank)):
-        have.setdefault(r.question_id, []).append((r.id, round(r.score, 5)))
-    assert have == want
+def test_question_search_names_what_was_asked(spark, sf001):
+    """Questions that name a genre or country get bands that have it."""
+    got = vectors.semantic_search_over_band_texts(spark, sf001).collect()
+    held, asked = {}, {}
+    for r in pq.read_table(os.path.join(sf001, "band_rows.parquet")).to_pylist():
+        held.setdefault(r["id"], set()).update(v.lower() for v in (r["genre"], r["country"]) if v)
+    labels = Counter(v for values in held.values() for v in values)
+    frequent = [v for v, n in labels.items() if n >= 10]
+    for r in pq.read_table(os.path.join(sf001, "questions.parquet")).to_pylist():
+        text = " " + " ".join(re.findall(r"\w+", (r["text"] or "").lower())) + " "
+        asked[r["question_id"]] = {v for v in frequent if f" {v} " in text}
+    hits = [bool(asked[r.question_id] & held[r.id]) for r in got if asked[r.question_id]]
+    assert len(hits) > 1000 and sum(hits) / len(hits) > 0.8
+
+
+def test_question_search_matches_plain_cosine(spark):
+    rows = [
+        (1, "a", "The Ones", "rock", "France", 1990, None, None),
+        (2, "b", "Two", "jazz", "Spain", None, None, None),
+        (3, "c", "Three. Four", None, None, None, None, None),
+    ]
+    texts = spark.createDataFrame(
+        [(1, "a", "Loud guitars"), (2, "b", None), (3, None, "guitars")],
+        "text_id long, band_id string, description string",
+    )
+    described = embed.band_descriptions(bands(spark, rows), texts)
+    words = {r.id: set(re.findall(r"\w+", r.text.lower())) for r in described.collect()}
+    weight = {r.word: r.weight for r in embed.word_weights(described).collect()}
+    asked = {1: {"rock", "guitars"}, 2: {"three"}}
+    questions = spark.createDataFrame(
+        [(1, " ROCK guitars? "), (2, "three"), (3, None), (4, "nothing known")], "question_id long, text string"
+    )
+    norm = lambda ws: math.sqrt(sum(weight[w] ** 2 for w in ws))
+    got = embed.closest_bands(questions, described).collect()
+    assert {r.question_id for r in got} == {1, 2} and {r.name for r in got} == {"The Ones", "Two", "Three. Four"}
+    for r in got:
+        both = asked[r.question_id] & words[r.id]
+        want = sum(weight[w] ** 2 for w in both) / norm(asked[r.question_id]) / norm(words[r.id])
+        assert r.score == pytest.approx(want, abs=1e-8)
 
 
 def test_substring_matching_matches_python(spark):
