@@ -19,8 +19,13 @@ NODE_FIELDS = [("artist", "creator", 0), ("movement", "movement", 1), ("country"
 
 
 def kept_rows(catalog: DataFrame) -> DataFrame:
-    """Catalog rows with a known creator or movement; the others add no node, not even their country."""
-    return catalog.where((F.col("creator") != UNKNOWN) | (F.col("movement") != UNKNOWN))
+    """Catalog rows with a known creator or movement; the others add no node, not even their country.
+
+    Empty values are unknown ones.
+    """
+    known = lambda c: F.when(F.col(c) != "", F.col(c)).otherwise(UNKNOWN)
+    rows = catalog.withColumns({c: known(c) for _, c, _ in NODE_FIELDS})
+    return rows.where((F.col("creator") != UNKNOWN) | (F.col("movement") != UNKNOWN))
 
 
 def node_occurrences(catalog: DataFrame) -> DataFrame:

@@ -75,8 +75,8 @@ def band_influences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _GRAPH_CTE = """
 WITH ac AS (
-  SELECT id, ord, coalesce(name, 'Unknown') AS name, coalesce(creator, 'Unknown') AS creator,
-    coalesce(movement, 'Unknown') AS movement, coalesce(country, 'Unknown') AS country
+  SELECT id, ord, coalesce(name, 'Unknown') AS name, coalesce(nullif(creator, ''), 'Unknown') AS creator,
+    coalesce(nullif(movement, ''), 'Unknown') AS movement, coalesce(nullif(country, ''), 'Unknown') AS country
   FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ord) AS rn FROM art_rows
         WHERE id IS NOT NULL AND id <> '') WHERE rn = 1),
 kept AS (SELECT * FROM ac WHERE NOT (creator = 'Unknown' AND movement = 'Unknown')),
