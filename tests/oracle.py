@@ -18,6 +18,7 @@ TABLES = [
     "seed_requests",
     "influence_links",
     "entity_vectors",
+    "comparison_log",
 ]
 
 
