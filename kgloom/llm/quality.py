@@ -89,15 +89,15 @@ def word_vectors(docs: DataFrame, text_col: str) -> np.ndarray:
 def pool(vectors: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Features of each text: mean and spread of its words' vectors, its length and its share of distinct words."""
     out = np.zeros((len(offsets) - 1, FEATURES), np.float32)
-    full = np.flatnonzero(np.diff(offsets))
-    if len(full):
-        rows, starts, sizes = _rows(words), offsets[:-1][full], np.diff(offsets)[full][:, None]
-        found = vectors[rows]
-        mean = np.add.reduceat(found, starts, axis=0) / sizes
-        square = np.add.reduceat(found * found, starts, axis=0) / sizes
-        distinct = [len(np.unique(rows[a : a + n])) for a, n in zip(starts.tolist(), sizes[:, 0].tolist())]
-        spread = np.sqrt(np.maximum(0, square - mean * mean))
-        out[full] = np.hstack([mean, spread, np.log1p(sizes), np.array(distinct)[:, None] / sizes])
+    both, rows = np.hstack([vectors, vectors * vectors]), _rows(words)
+    for k, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+        if end > start:
+            distinct, counts = np.unique(rows[start:end], return_counts=True)
+            sums = (counts / (end - start)).astype(np.float32) @ both[distinct]
+            out[k, : 2 * DIMENSIONS] = sums
+            out[k, 2 * DIMENSIONS :] = np.log1p(end - start), len(distinct) / (end - start)
+    mean, square = out[:, :DIMENSIONS], out[:, DIMENSIONS : 2 * DIMENSIONS]
+    out[:, DIMENSIONS : 2 * DIMENSIONS] = np.sqrt(np.maximum(0, square - mean * mean))
     return out
 
 
