@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgloom.session import work_dir
+
 #: (verdict, host and path): the host and its subdomains, for paths that start with the path.
 RULES = (
     ("block", "net/"),
@@ -64,20 +66,30 @@ def host_reputation(outcomes: DataFrame, host_col: str, good_col: str) -> DataFr
     how much the next level varies.  Outcomes that are null are left out; with
     none at all, the result has no rows.
     """
+    spark = outcomes.sparkSession
+    work_dir(spark)
     rows = outcomes.select(F.col(host_col).alias("of"), F.col(good_col).cast("double").alias("good"))
-    hosts = rows.where("of is not null and good is not null").groupBy("of").agg(
-        F.sum("good").alias("good"), F.count(F.lit(1)).alias("n")
+    hosts = (
+        rows.where("of is not null and good is not null")
+        .groupBy("of")
+        .agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
-    parents = hosts.select(F.lit("").alias("parent"), F.lit(0.5).alias("rate")).distinct()
-    found = None
-    for k, level in enumerate(LEVELS):
-        names = _levels(F.col("of"))
-        counts = (
-            hosts.groupBy(names[max(0, k - 1)].alias("parent"), names[k].alias("name"))
-            .agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-            .join(parents, "parent")
+    good, n = hosts.agg(F.coalesce(F.sum("good"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    schema = "level string, name string, a double, b double"
+    if not n:
+        return spark.createDataFrame([], schema)
+    found = spark.createDataFrame([(LEVELS[0], "", 1 + good, 1 + n - good)], schema)
+    names, parents = _levels(F.col("of")), None
+    for level, parent, name in zip(LEVELS[1:], names, names[1:]):
+        counts = hosts.groupBy(parent.alias("parent"), name.alias("name")).agg(
+            F.sum("good").alias("good"), F.sum("n").alias("n")
         )
-        weight = _spread(counts) if k else 2.0
+        if parents is None:
+            counts = counts.withColumn("rate", F.lit((1 + good) / (2 + n)))
+        else:
+            counts = counts.join(parents, "parent")
+        weight = _spread(counts)
         own = counts.select(
             F.lit(level).alias("level"),
             "name",
@@ -85,7 +97,7 @@ def host_reputation(outcomes: DataFrame, host_col: str, good_col: str) -> DataFr
             (weight * (1 - F.col("rate")) + F.col("n") - F.col("good")).alias("b"),
         )
         parents = own.select(F.col("name").alias("parent"), (F.col("a") / (F.col("a") + F.col("b"))).alias("rate"))
-        found = own if found is None else found.union(own)
+        found = found.union(own)
     return found
 
 
