@@ -64,20 +64,38 @@ def facet_values(band_rows: DataFrame) -> DataFrame:
     return genres.unionByName(countries).unionByName(decades).where(F.col("value").isNotNull()).distinct()
 
 
-def faceted_stats(band_rows: DataFrame, genre: str | None, country: str | None, k: int = 15) -> DataFrame:
-    """Band statistics under optional exact genre and country filters, combined by AND.
+def _band_facets(band_rows: DataFrame) -> DataFrame:
+    """``id, facet, label``: each band's distinct genres, countries and founding years, on any of its rows."""
+    as_text = band_rows.withColumn("start_year", F.col("start_year").cast("string"))
+    return entity_values(as_text, ["genre", "country", "start_year"])
+
+
+def _holding(
+    bands: DataFrame, facets: DataFrame, genre: str | None, country: str | None, founded: int | None
+) -> DataFrame:
+    """Those ``bands`` that hold every value set: a genre, a country, and a founding year in the decade ``founded``."""
+    label, year = F.col("label"), F.col("label").try_cast("int")
+    for facet, wanted, holds in (
+        ("genre", genre, label == genre),
+        ("country", country, label == country),
+        ("start_year", founded, decade(year) == founded),
+    ):
+        if wanted is not None:
+            bands = bands.join(facets.where((F.col("facet") == facet) & holds).select("id"), "id", "left_semi")
+    return bands
+
+
+def faceted_stats(
+    band_rows: DataFrame, genre: str | None, country: str | None, k: int = 15, founded: int | None = None
+) -> DataFrame:
+    """Band statistics under optional filters, combined by AND: exact genre and country, and decade (like 1970).
 
     Rows: ``total`` (label NULL), top ``k`` genres and countries by number of
     selected bands holding them, and selected bands per decade (ascending).
     Columns: ``facet, rank, label, value``.
     """
-    as_text = band_rows.withColumn("start_year", F.col("start_year").cast("string"))
-    vals = entity_values(as_text, ["genre", "country", "start_year"])
-    selected = vals.select("id").distinct()
-    for facet, wanted in (("genre", genre), ("country", country)):
-        if wanted is not None:
-            holders = vals.where((F.col("facet") == facet) & (F.col("label") == wanted)).select("id")
-            selected = selected.join(holders, "id", "left_semi")
+    vals = _band_facets(band_rows)
+    selected = _holding(vals.select("id").distinct(), vals, genre, country, founded)
     sel = vals.join(selected, "id", "left_semi")
     total = selected.agg(
         F.lit("total").alias("facet"),
@@ -106,15 +124,22 @@ def faceted_stats(band_rows: DataFrame, genre: str | None, country: str | None,
     return total.unionByName(gc).unionByName(dec)
 
 
-def top_list_bands(band_rows: DataFrame, list_col: str, k: int = 15) -> DataFrame:
-    """Bands with the most distinct values of ``list_col`` (members or awards).
+def top_list_bands(
+    band_rows: DataFrame,
+    list_col: str,
+    k: int = 15,
+    genre: str | None = None,
+    country: str | None = None,
+    founded: int | None = None,
+) -> DataFrame:
+    """Bands with the most distinct values of ``list_col`` (members or awards), filtered as in ``faceted_stats``.
 
     ``<list_col>s`` is the sorted distinct non-NULL texts as delivered;
     name, genre and country come from the smallest-ord row.  Ties by id.
     Columns: ``rank, id, name, genre, country, <list_col>s_count, <list_col>s``.
     """
     plural = f"{list_col}s"
-    valid = band_rows.where(is_valid_id("id"))
+    valid = _holding(band_rows.where(is_valid_id("id")), _band_facets(band_rows), genre, country, founded)
     lists = valid.groupBy("id").agg(F.sort_array(F.collect_set(list_col)).alias(plural))
     lists = lists.withColumn(f"{plural}_count", F.size(plural))
     best = top_k(lists, [F.col(f"{plural}_count").desc(), F.col("id")], k)

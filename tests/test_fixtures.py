@@ -155,3 +155,25 @@ def test_every_request_is_compared(spark):
     asked = requests(spark, [(1, "genre", "rock", "pop"), (2, "decade", "x", "y"), (3, "time", "1970-1979", None)])
     report = compare_report(asked, bands(spark, F1_BANDS)).collect()
     assert sorted({(r.request_id, r.side) for r in report}) == [(k, side) for k in (1, 2, 3) for side in (1, 2)]
+
+
+def test_band_statistics_take_all_filters(spark):
+    """A band holds its values on any of its rows."""
+    rows = bands(
+        spark,
+        [
+            (1, "a", "A", "rock", "France", 1971, "m1", "w1"),
+            (2, "a", "A", "jazz", None, 1985, "m2", None),
+            (3, "b", "B", "rock", "France", 1985, "m1", None),
+            (4, "c", "C", "jazz", "France", None, "m1", "w1"),
+        ],
+    )
+
+    def total(**filters):
+        wanted = {"genre": None, "country": None} | filters
+        return st.faceted_stats(rows, **wanted).where("facet = 'total'").first().value
+
+    assert [total(), total(founded=1980), total(founded=1970), total(genre="jazz", founded=1970)] == [3, 2, 1, 1]
+    top = lambda **filters: [r.id for r in st.top_list_bands(rows, "member", **filters).orderBy("rank").collect()]
+    assert top() == ["a", "b", "c"]
+    assert top(founded=1980, genre="rock") == ["a", "b"] and top(genre="jazz", country="France") == ["a", "c"]
