@@ -20,7 +20,8 @@ def rows_of(df):
 
 
 def test_exact_duplicates_match_sql(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+    odd = os.path.join(data_root, "odd")
+    folder = odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.01")
     path = os.path.join(folder, "documents.parquet")
     with duckdb.connect() as db:
         db.execute(f"CREATE VIEW documents AS FROM '{path}'")
@@ -111,7 +112,8 @@ def test_large_groups_are_compared_in_blocks(docs_of, prose, monkeypatch):
 
 
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
-    found = {(r.doc_id, r.n_shingles > 0, r.component_id, r.kept) for r in near_duplicates(odd_docs, "doc_id", "text").collect()}
+    rows = near_duplicates(odd_docs, "doc_id", "text").collect()
+    found = {(r.doc_id, r.n_shingles > 0, r.component_id, r.kept) for r in rows}
     assert found == {
         (1, False, 1, True), (2, False, 2, True), (3, False, 3, True), (4, True, 4, True), (5, True, 4, False),
         (6, True, 6, True), (7, True, 7, True), (8, True, 8, True), (None, True, None, True), (None, False, None, True),

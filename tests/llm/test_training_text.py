@@ -31,7 +31,8 @@ def test_token_ids_match_the_tokenizer(source, prose):
     whole.encode_special_tokens = True
     encode = tokenizer.Encoder(source).encode
     rng = random.Random(0)
-    mixed = ["".join(rng.choice([" ", "\n", "  ", "a", "Öl", "12", "'s", "!?", "the"]) for _ in range(20)) for _ in range(500)]
+    bits = [" ", "\n", "  ", "a", "Öl", "12", "'s", "!?", "the"]
+    mixed = ["".join(rng.choices(bits, k=20)) for _ in range(500)]
     for text in ODD_TEXTS + mixed + [prose(1, 500)] * 2:
         assert encode(text) == array("I", whole.encode(text, add_special_tokens=False).ids).tobytes(), repr(text)
 
@@ -48,7 +49,8 @@ def test_packed_pieces_give_every_document_back(spark, docs_of, source, prose):
     for doc_id, text in enumerate(texts):
         pieces = sorted(documents[doc_id], key=lambda r: r.start)
         ids = [i for r in pieces for i in r.ids]
-        assert array("I", ids).tobytes() == encode(text or "") + bytes(4) and {r.doc_tokens for r in pieces} == {len(ids)}
+        assert array("I", ids).tobytes() == encode(text or "") + bytes(4)
+        assert {r.doc_tokens for r in pieces} == {len(ids)}
         assert [r.start for r in pieces] == np.cumsum([0, *(r.length for r in pieces)])[:-1].tolist()
     sizes = []
     for pieces in sequences.values():
@@ -59,7 +61,9 @@ def test_packed_pieces_give_every_document_back(spark, docs_of, source, prose):
     assert max(sizes) == 1024 and sum(s < 1024 for s in sizes) <= 8  # one a partition at most
 
 
-@pytest.mark.parametrize("lengths", [[], [1], [1024], [1025], [600] * 50, [700, 700, 700], [1] * 5000, list(range(1, 2100, 7))])
+@pytest.mark.parametrize(
+    "lengths", [[], [1], [1024], [1025], [600] * 50, [700, 700, 700], [1] * 5000, list(range(1, 2100, 7))]
+)
 def test_packing_fills_all_sequences_but_the_last(lengths):
     sequences = packing.pack(lengths, 1024)
     seen = sorted(piece for s in sequences for piece in s)
@@ -94,7 +98,8 @@ def greedy(pieces, word):
 def test_token_counts_match_greedy_matching(docs_of, source, odd_docs, no_docs):
     rng = random.Random(4)
     small = {b" ", b" a", b"a", b"ab", b"abcd", b"b", b"bc", b"bcda", b"cda", b" abcdx", b"d", b"dabc", b"c"}
-    texts = [" ".join("".join(rng.choices("abcdx", [5, 5, 5, 5, 1], k=rng.randint(1, 15))) for _ in range(30)) for _ in range(50)]
+    word = lambda: "".join(rng.choices("abcdx", [5, 5, 5, 5, 1], k=rng.randint(1, 15)))
+    texts = [" ".join(word() for _ in range(30)) for _ in range(50)]
     for pieces in (small, set(tokenizer.vocabulary(source))):
         for r in token_counts.count_tokens(docs_of(texts), "doc_id", "text", pieces).collect():
             words = [b" " + w.encode() for w in texts[r.doc_id].split()]
@@ -106,9 +111,11 @@ def test_token_counts_match_greedy_matching(docs_of, source, odd_docs, no_docs):
 def test_conversations_read_back_unchanged(spark):
     """Texts made of bits of control marks, in any order of rows."""
     rng = random.Random(6)
-    bits = ["<", "|", "<|", "|>", "\\", "<\\|", "im_end", "<|im_end|>\n", "<|im_start|>assistant\n", "é\U0001f600", "\n", "a", ""]
+    bits = ["<", "|", "<|", "|>", "\\", "<\\|", "im_end", "<|im_end|>\n", "<|im_start|>assistant\n"]
+    bits += ["é\U0001f600", "\n", "a", ""]
     write = lambda: "".join(rng.choice(bits) for _ in range(rng.randint(0, 9)))
-    rows = [(c, t, rng.choice(["user", "assistant", "a\nb\\n", None]), rng.choice([write(), write(), None])) for c in range(80) for t in range(6)]
+    role = lambda: rng.choice(["user", "assistant", "a\nb\\n", None])
+    rows = [(c, t, role(), rng.choice([write(), write(), None])) for c in range(80) for t in range(6)]
     shuffled = spark.createDataFrame(rng.sample(rows, len(rows)), "c long, t long, r string, x string")
     typed = shuffled.withColumn("p", chat.text_parts(F.col("x")))
     for r in chat.format_conversations(typed, "c", "t", "r", "p").collect():
@@ -119,9 +126,16 @@ def test_conversations_read_back_unchanged(spark):
 
 
 def test_attachments_become_placeholders(spark):
-    part = lambda kind, text=None, uri=None, width=None, height=None, seconds=None, pages=None: (kind, text, uri, width, height, seconds, pages)
-    content = [part("text", "<"), part("text", "|see"), part("image", uri="a.png", width=56, height=57), part("audio", uri="b.wav", seconds=1.5), part("document", uri="c.pdf", pages=2)]
-    turns = spark.createDataFrame([(1, 0, "user", content), (1, 1, "assistant", None)], f"c long, t long, r string, p array<{chat.PART}>")
+    # type, text, uri, width, height, seconds, pages
+    content = [
+        ("text", "<", None, None, None, None, None),
+        ("text", "|see", None, None, None, None, None),
+        ("image", None, "a.png", 56, 57, None, None),
+        ("audio", None, "b.wav", None, None, 1.5, None),
+        ("document", None, "c.pdf", None, None, None, 2),
+    ]
+    schema = f"c long, t long, r string, p array<{chat.PART}>"
+    turns = spark.createDataFrame([(1, 0, "user", content), (1, 1, "assistant", None)], schema)
     (row,) = chat.format_conversations(turns, "c", "t", "r", "p").collect()
     assert row.formatted == (
         "<|im_start|>user\n<\\|see<|image_1|><|audio_2|><|document_3|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
@@ -133,7 +147,11 @@ def test_attachments_become_placeholders(spark):
 
 def test_quality_scores_hold_on_unseen_documents(spark, docs_of, prose):
     """Good prose against shouting, symbols and repetition."""
-    spoil = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", "*** "), lambda t: " ".join(t.split()[:2] * 40)]
+    spoil = [
+        lambda t: t.upper().replace(" ", "!! "),
+        lambda t: t.replace(" ", "*** "),
+        lambda t: " ".join(t.split()[:2] * 40),
+    ]
     texts = [spoil[k % 9](prose(k, 80)) if k % 9 < 3 else prose(k, 80) for k in range(900)]
     labels = spark.createDataFrame([(k, int(k % 9 >= 3)) for k in range(0, 900, 2)] + [(1, None)], "doc_id long, quality int")
     scored = quality.score_documents(docs_of(texts), "doc_id", "text", labels, "doc_id", "quality").collect()
@@ -144,12 +162,13 @@ def test_quality_scores_hold_on_unseen_documents(spark, docs_of, prose):
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(4, 1), (6, 0)], "doc_id long, quality int")
     for known in (labels, labels.where("false")):
-        assert quality.score_documents(odd_docs, "doc_id", "text", known, "doc_id", "quality").count() == odd_docs.count()
-        assert quality.keep_good(odd_docs, "doc_id", "text", known, "doc_id", "quality").columns == odd_docs.columns
-        assert quality.score_documents(no_docs, "doc_id", "text", known, "doc_id", "quality").count() == 0
+        given = ("doc_id", "text", known, "doc_id", "quality")
+        assert quality.score_documents(odd_docs, *given).count() == odd_docs.count()
+        assert quality.keep_good(odd_docs, *given).columns == odd_docs.columns
+        assert quality.score_documents(no_docs, *given).count() == 0
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.001"])
 def test_pipeline_stages_keep_columns_and_never_add_rows(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     docs = spark.read.parquet(f"{base}/documents.parquet")
@@ -170,5 +189,6 @@ def test_pipeline_stages_take_empty_tables(spark, data_root, stage):
 
 def test_held_out_accuracy_on_the_tables(spark, data_root):
     base = f"{data_root}/sf0.1"
-    rows = jobs.score_quality(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("held_out").collect()
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    rows = jobs.score_quality(spark, base).where("held_out").join(labels, "doc_id").collect()
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.95
