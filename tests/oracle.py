@@ -19,6 +19,7 @@ TABLES = [
     "influence_links",
     "entity_vectors",
     "comparison_log",
+    "documents",
 ]
 
 
