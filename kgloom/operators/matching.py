@@ -1,16 +1,11 @@
 """Case-insensitive substring matching between two columns of text.
 
 Search terms are matched against distinct values (countries, genres, names),
-never against raw rows, so the work grows with the vocabulary and the number
-of distinct terms, not with the row count.  Two strategies:
-
-* few pairs to test: a broadcast nested-loop join of the distinct terms
-  (size-checked) against the distinct values;
-* many pairs: a q-gram index.  Every value is cut into its overlapping
-  3-grams (1- and 2-grams for short terms); each term looks up only the
-  values holding its *rarest* gram (an equi-join), and those candidates are
-  verified with ``contains``.  The work is the total length of the values
-  plus the postings of each term's rarest gram, not values times terms.
+never against raw rows, through a 3-gram index: every value is cut into its
+overlapping 3-grams (1- and 2-grams for short terms), each term looks up only
+the values holding its *rarest* gram (an equi-join), and those candidates are
+verified with ``contains``.  The work is the total length of the values plus
+the postings of each term's rarest gram, not values times terms.
 """
 
 from __future__ import annotations
@@ -18,57 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The broadcast strategy is used while the terms are at most this many ...
-BROADCAST_TERMS_LIMIT = 20_000
-# ... hold at most this many characters ...
-BROADCAST_CHARS_LIMIT = 64 * 1024 * 1024
-# ... and values times terms stays under this many comparisons.
-BROADCAST_PAIRS_LIMIT = 2_000_000_000
 GRAM = 3
 
 
-def contains_pairs(
-    values: DataFrame,
-    value_col: str,
-    terms: DataFrame,
-    term_col: str,
-    broadcast_limit: int = BROADCAST_TERMS_LIMIT,
-    pairs_limit: int = BROADCAST_PAIRS_LIMIT,
-    vocabulary: bool = False,
-) -> DataFrame:
+def contains_pairs(values: DataFrame, value_col: str, terms: DataFrame, term_col: str) -> DataFrame:
     """Pairs ``(value, term)`` where ``lower(value)`` contains ``lower(term)``.
 
     NULL values and NULL terms never match; an empty term matches every value.
     Matching is literal: ``%``, ``_`` and ``.`` have no special meaning.
-    ``vocabulary`` says the values are a bounded set of labels (countries,
-    genres), so they are not counted before choosing the broadcast.
     The result has the columns ``value_col`` and ``term_col``.
     """
-    v = (
-        values.select(F.col(value_col).alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .distinct()
-        .withColumn("_vl", F.lower("_v"))
-    )
-    t = (
-        terms.select(F.col(term_col).alias("_t"))
-        .where(F.col("_t").isNotNull())
+    v, t = (
+        df.select(F.col(col).alias(name))
+        .where(F.col(name).isNotNull())
         .distinct()
-        .withColumn("_tl", F.lower("_t"))
+        .withColumn(f"{name}l", F.lower(name))
+        for df, col, name in ((values, value_col, "_v"), (terms, term_col, "_t"))
     )
-    size = t.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length("_tl")), F.lit(0)).alias("chars")).first()
-    n_terms, chars = size["n"], size["chars"]
-    if n_terms == 0:
-        pairs = v.select("_v", F.lit(None).cast("string").alias("_t")).where(F.lit(False))
-    elif (
-        n_terms <= broadcast_limit
-        and chars <= BROADCAST_CHARS_LIMIT
-        and (vocabulary or n_terms * v.count() <= pairs_limit)
-    ):
-        pairs = v.join(F.broadcast(t), F.col("_vl").contains(F.col("_tl")))
-    else:
-        pairs = _gram_join(v, t)
-    return pairs.select(F.col("_v").alias(value_col), F.col("_t").alias(term_col))
+    return _gram_join(v, t).select(F.col("_v").alias(value_col), F.col("_t").alias(term_col))
 
 
 def _grams(text: str, n: int | F.Column) -> F.Column:
@@ -106,7 +68,5 @@ def _gram_join(v: DataFrame, t: DataFrame) -> DataFrame:
         .where(F.col("_vl").contains(F.col("_tl")))
         .select("_v", "_t")
     )
-    if empty.limit(1).count() == 0:
-        return hits
-    # The empty term matches every value.
-    return hits.unionByName(v.select("_v", F.lit("").alias("_t")))
+    # The terms are distinct, so this side has one row at most.
+    return hits.unionByName(v.join(F.broadcast(empty), F.length("_tl") == 0).select("_v", "_t"))

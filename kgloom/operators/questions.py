@@ -75,7 +75,7 @@ def genre_counts_for_intents(band_rows: DataFrame, intents: DataFrame, as_of_yea
     pre = sols.groupBy("country", "genre", "year").agg(F.count(F.lit(1)).alias("c"))
     distinct_intents = intents.select("location", "years").where(F.col("location").isNotNull()).distinct()
     pairs = contains_pairs(
-        pre.select("country"), "country", distinct_intents.select("location"), "location", vocabulary=True
+        pre.select("country"), "country", distinct_intents.select("location"), "location"
     )
     matched = (
         distinct_intents.join(pairs, "location")

@@ -16,24 +16,17 @@ from kgloom.operators.solutions import band_solutions, shown_solutions
 from kgloom.sources.tables import read_table
 
 
-def _inputs(spark: SparkSession, base_dir: str, reused: bool = False):
-    """Requests, their sides and the tagged cohort rows.
-
-    ``reused`` materialises the tagged rows once, for jobs that read them
-    more than once; a job reading them once streams them straight through.
-    """
+def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requests, their sides and the shown band solutions."""
     requests = read_table(spark, base_dir, "compare_requests")
-    sides = co.request_sides(requests)
-    solutions = shown_solutions(read_table(spark, base_dir, "band_rows"))
-    tagged = co.tag_cohorts(solutions, sides, with_all=False)
-    return requests, sides, (co.materialize(tagged) if reused else tagged)
+    return requests, co.request_sides(requests), shown_solutions(read_table(spark, base_dir, "band_rows"))
 
 
 def cohort_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band solutions tagged with every country-mode term their country contains."""
     requests = read_table(spark, base_dir, "compare_requests").where(F.col("mode") == "country")
     sides = co.request_sides(requests)
-    tagged = co.tag_cohorts(shown_solutions(read_table(spark, base_dir, "band_rows")), sides, with_all=False)
+    tagged = co.tag_cohorts(shown_solutions(read_table(spark, base_dir, "band_rows")), sides)
     return co.cohort_rows(tagged, sides)
 
 
@@ -41,70 +34,74 @@ def cohort_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band solutions tagged with every genre-mode term their genre contains."""
     requests = read_table(spark, base_dir, "compare_requests").where(F.col("mode") == "genre")
     sides = co.request_sides(requests)
-    tagged = co.tag_cohorts(shown_solutions(read_table(spark, base_dir, "band_rows")), sides, with_all=False)
+    tagged = co.tag_cohorts(shown_solutions(read_table(spark, base_dir, "band_rows")), sides)
     return co.cohort_rows(tagged, sides)
 
 
 def cohort_diversity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size and diversity of each side of every country or genre request."""
-    _, sides, tagged = _inputs(spark, base_dir)
-    p = co.side_profile(tagged, sides)
-    return p.select("request_id", "side", "term", "total_bands", "distinct_bands", "diversity_score")
+    _, sides, solutions = _inputs(spark, base_dir)
+    profile = co.side_profile(co.cohort_counts(solutions, sides), sides)
+    bands = co.distinct_bands(co.band_sets(solutions, sides), sides)
+    return profile.join(bands, ["request_id", "side"]).select(
+        "request_id", "side", "term", "total_bands", "distinct_bands", "diversity_score"
+    )
 
 
 def cohort_top_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most frequent pivot values of each side."""
-    _, sides, tagged = _inputs(spark, base_dir)
-    return co.top_values(tagged, sides, 3)
+    _, sides, solutions = _inputs(spark, base_dir)
+    return co.top_values(co.cohort_counts(solutions, sides), sides, 3)
 
 
 def cohort_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Truncated mean founding year and year range of each side."""
-    _, sides, tagged = _inputs(spark, base_dir)
-    p = co.side_profile(tagged, sides)
+    _, sides, solutions = _inputs(spark, base_dir)
+    p = co.side_profile(co.cohort_counts(solutions, sides), sides)
     return p.select("request_id", "side", "avg_founded_year", "oldest", "newest", "era_range")
 
 
 def cohort_decades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per founding decade of each side."""
-    _, sides, tagged = _inputs(spark, base_dir)
-    return co.decade_counts(tagged, sides)
+    _, sides, solutions = _inputs(spark, base_dir)
+    return co.decade_counts(co.cohort_counts(solutions, sides), sides)
 
 
 def cohort_peak_decade(spark: SparkSession, base_dir: str) -> DataFrame:
     """The busiest founding decade of each side."""
-    _, sides, tagged = _inputs(spark, base_dir)
-    return co.peak_decades(tagged, sides)
+    _, sides, solutions = _inputs(spark, base_dir)
+    return co.peak_decades(co.cohort_counts(solutions, sides), sides)
 
 
 def cohort_rare_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of rare pivot values (under 5% of the side's rows) of each side."""
-    _, sides, tagged = _inputs(spark, base_dir, reused=True)
-    return co.rare_shares(tagged, sides)
+    _, sides, solutions = _inputs(spark, base_dir)
+    return co.rare_shares(co.cohort_counts(solutions, sides), sides)
 
 
 def cohort_winners(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which side is more diverse, more prolific and older, per request."""
-    requests, sides, tagged = _inputs(spark, base_dir)
-    return co.winners(co.side_profile(tagged, sides), requests)
+    requests, sides, solutions = _inputs(spark, base_dir)
+    return co.winners(co.side_profile(co.cohort_counts(solutions, sides), sides), requests)
 
 
 def cohort_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name-pair overlap and shared bands per request."""
-    _, sides, tagged = _inputs(spark, base_dir, reused=True)
-    return co.overlaps(tagged, sides)
+    _, sides, solutions = _inputs(spark, base_dir)
+    between = co.materialize(co.value_overlaps(solutions))
+    return co.overlaps(between, sides).join(co.shared_bands(co.band_sets(solutions, sides), sides), "request_id")
 
 
 def common_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to five pivot values found on both sides, per request."""
-    _, sides, tagged = _inputs(spark, base_dir)
-    return co.common_values(tagged, sides, 5)
+    _, sides, solutions = _inputs(spark, base_dir)
+    return co.common_values(co.cohort_counts(solutions, sides), sides, 5)
 
 
 def exclusive_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to three pivot values per side that the other side lacks."""
-    _, sides, tagged = _inputs(spark, base_dir)
-    return co.exclusive_values(tagged, sides, 3)
+    _, sides, solutions = _inputs(spark, base_dir)
+    return co.exclusive_values(co.cohort_counts(solutions, sides), sides, 3)
 
 
 def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
@@ -119,17 +116,19 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     and NULLs; its lists are empty.
     """
     sides = co.request_sides(requests, other_modes_all=True)
-    tagged = co.materialize(co.tag_cohorts(shown_solutions(band_rows), sides))
+    solutions = shown_solutions(band_rows)
+    counts = co.materialize(co.cohort_counts(solutions, sides))
+    bands = co.materialize(co.band_sets(solutions, sides))
     key = ["request_id", "side"]
-    prof = co.side_profile(tagged, sides)
+    prof = co.side_profile(counts, sides)
     top = (
-        co.top_values(tagged, sides, 3)
+        co.top_values(counts, sides, 3)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("rank", "label"))).alias("_t"))
         .select(*key, F.col("_t.label").alias("top_distribution"))
     )
     dec = (
-        co.decade_counts(tagged, sides)
+        co.decade_counts(counts, sides)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("decade", "label", "count"))).alias("_d"))
         .select(
@@ -139,18 +138,18 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
             ),
         )
     )
-    peak = co.peak_decades(tagged, sides).select(*key, F.col("label").alias("most_productive_decade"))
-    rare = co.rare_shares(tagged, sides).select(*key, "genre_uniqueness")
-    ov = co.overlaps(tagged, sides)
-    sets = co.value_sets(tagged, sides)
+    peak = co.peak_decades(counts, sides).select(*key, F.col("label").alias("most_productive_decade"))
+    rare = co.rare_shares(counts, sides).select(*key, "genre_uniqueness")
+    ov = co.overlaps(co.materialize(co.value_overlaps(solutions)), sides)
+    sets = co.value_sets(counts, sides)
     common = (
-        co.common_values(tagged, sides, 5, sets)
+        co.common_values(counts, sides, 5, sets)
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("_c"))
         .select("request_id", F.col("_c.value").alias("common_values"))
     )
     excl = (
-        co.exclusive_values(tagged, sides, 3, sets)
+        co.exclusive_values(counts, sides, 3, sets)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("_e"))
         .select(*key, F.col("_e.value").alias("exclusive_values"))
@@ -162,7 +161,9 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
         .join(dec, key, "left")
         .join(peak, key, "left")
         .join(rare, key, "left")
+        .join(co.distinct_bands(bands, sides), key, "left")
         .join(ov, "request_id", "left")
+        .join(co.shared_bands(bands, sides), "request_id", "left")
         .join(common, "request_id", "left")
         .join(excl, key, "left")
         .join(win, "request_id", "left")
@@ -300,15 +301,19 @@ def country_scene_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return scene_profiles(read_table(spark, base_dir, "band_rows"))
 
 
-def comparison_log_rows(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
+def name_overlaps(band_rows: DataFrame) -> DataFrame:
+    """Name pairs between any two countries or genres, written once for all comparisons of these bands."""
+    return co.materialize(co.value_overlaps(shown_solutions(band_rows)))
+
+
+def comparison_log_rows(requests: DataFrame, between: DataFrame) -> DataFrame:
     """One log row per request: ``request_id, ts, mode, t1, t2, overlap``.
 
-    Modes other than ``country`` and ``genre`` compare all solutions with all.
+    ``between`` are the :func:`name_overlaps` of the bands.  Modes other than
+    ``country`` and ``genre`` compare all solutions with all.
     """
     sides = co.request_sides(requests, other_modes_all=True)
-    tagged = co.materialize(co.tag_cohorts(shown_solutions(band_rows), sides))
-    ov = co.overlaps(tagged, sides)
-    return requests.join(ov, "request_id", "left").select(
+    return requests.join(co.overlaps(between, sides), "request_id", "left").select(
         "request_id",
         F.col("requested_at").alias("ts"),
         "mode",

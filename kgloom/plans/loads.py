@@ -19,7 +19,7 @@ from kgloom.functions.text import NO_DATE, is_valid_id, or_unknown
 from kgloom.operators import catalog as cat
 from kgloom.operators import stats as st
 from kgloom.operators import triples as tr
-from kgloom.plans.compare import comparison_log_rows
+from kgloom.plans.compare import comparison_log_rows, name_overlaps
 from kgloom.session import fresh_location
 from kgloom.sources import store as so
 from kgloom.sources.tables import read_table
@@ -274,7 +274,9 @@ def export_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append one log row per comparison request to a new comparison log and read it back."""
-    rows = comparison_log_rows(read_table(spark, base_dir, "compare_requests"), read_table(spark, base_dir, "band_rows"))
+    rows = comparison_log_rows(
+        read_table(spark, base_dir, "compare_requests"), name_overlaps(read_table(spark, base_dir, "band_rows"))
+    )
     location = _paths(_store(spark))["comparisons"]
     so.append_log(rows, location)
     return spark.read.parquet(location).select("request_id", "ts", "mode", "t1", "t2", "overlap")

@@ -90,6 +90,4 @@ def test_substring_matching_matches_python(spark):
         for t in set(terms) - {None}
         if t.lower() in v.lower()
     }
-    for limit in (10_000, 0):
-        got = {(r.v, r.t) for r in contains_pairs(vdf, "v", tdf, "t", broadcast_limit=limit).collect()}
-        assert got == want
+    assert {(r.v, r.t) for r in contains_pairs(vdf, "v", tdf, "t").collect()} == want

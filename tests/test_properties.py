@@ -35,16 +35,15 @@ def _same(a, b):
     return Counter(rows_of_spark(a)) == Counter(rows_of_spark(b))
 
 
-def test_contains_strategies_agree(spark, sf001):
+def test_gram_index_agrees_with_comparing_every_pair(spark, sf001):
     rows = read_table(spark, sf001, "band_rows")
     seeds = read_table(spark, sf001, "seed_requests").select(F.col("seed").alias("t"))
     # Short and empty terms made up for the test, next to the typed seeds.
     extra = spark.createDataFrame([("",), ("a",), ("Ro",), ("%",), ("_",), ("zz",)], "t string")
     terms = seeds.unionByName(extra)
-    broadcast = matching.contains_pairs(rows, "name", terms, "t")
-    grams = matching.contains_pairs(rows, "name", terms, "t", broadcast_limit=0)
-    assert broadcast.count() > 0
-    assert _same(broadcast, grams)
+    every = rows.select("name").distinct().join(terms.distinct(), F.lower("name").contains(F.lower("t")))
+    assert every.count() > 0
+    assert _same(matching.contains_pairs(rows, "name", terms, "t"), every)
 
 
 def test_dense_sequence_numbers_like_row_number(spark, sf001):
@@ -234,7 +233,7 @@ def test_comparison_log_is_exactly_once_across_restarts(spark, sf0001, tmp_path)
     start_compare_log(file_stream(spark, str(incoming), COMPARE_REQUESTS), band_rows, log, checkpoint).awaitTermination()
     got = read_compare_log(spark, log)
     assert got.count() == len(ids) == got.select("request_id").distinct().count()
-    assert _same(got, compare.comparison_log_rows(read_table(spark, sf0001, "compare_requests"), band_rows))
+    assert _same(got, compare.comparison_log_rows(read_table(spark, sf0001, "compare_requests"), compare.name_overlaps(band_rows)))
 
 
 PLAN_CHECKED = ["cohort_diversity", "search_bands", "similar_bands", "recommend_all_bands", "graph_nodes",
