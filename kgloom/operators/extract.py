@@ -316,3 +316,54 @@ def bands_by_genre_term(
     rows = rows.select("term", F.col("s").alias("id"), "name", "genre", "country", "start_year").distinct()
     order = [F.col(c).asc_nulls_first() for c in ("id", "name", "genre", "country", "start_year")]
     return top_k(rows, order, k, per=["term"]).select("term", "id", "name", "genre", "country", "start_year")
+
+
+def multilingual_catalog(graph: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Bands and artworks with name, styles and countries in each of :data:`ART_LANGS`.
+
+    A text missing in a language is taken from the first preferred language
+    that has it, else from the end of the IRI.  Columns: ``domain, id, lang,
+    name, translated, styles, countries``.
+    """
+    texts = labels(graph, vocab).groupBy("s").agg(
+        *[F.min(F.when(F.col("lang") == lang, F.col("label"))).alias(lang) for lang in BAND_LANGS]
+    )
+
+    def text(iri: str, lang: str) -> Column:
+        """The text of ``iri`` in ``lang``, beside the columns of ``texts``."""
+        german = F.when(F.col("domain") == "music", F.col("de"))
+        return F.coalesce(lang, *ART_LANGS, german, last_segment(iri))
+
+    music, art = ((vocab.q(BAND_CLASS),), tuple(map(vocab.q, ARTWORK_CLASSES)))
+    domain = F.when(F.col("o").isin(*music), "music").when(F.col("o").isin(*art), "art")
+    entities = prop_slice(graph, vocab, INSTANCE_OF).select(domain.alias("domain"), F.col("s").alias("id"))
+    entities = entities.where("domain is not null").distinct()
+    described = graph.where(F.col("p").isin(*map(vocab.p, (GENRE, MOVEMENT, COUNTRY))) & F.col("o").isNotNull())
+    objects = (
+        described.select(F.col("s").alias("id"), "p", "o")
+        .distinct()
+        .join(entities, "id")
+        .where((F.col("p") == vocab.p(COUNTRY)) | ((F.col("p") == vocab.p(GENRE)) == (F.col("domain") == "music")))
+    )
+    named = objects.join(texts, objects["o"] == texts["s"], "left")
+    is_country = F.col("p") == vocab.p(COUNTRY)
+    values = named.groupBy("domain", "id").agg(
+        *[F.collect_set(F.when(~is_country, text("o", lang))).alias(f"styles_{lang}") for lang in ART_LANGS],
+        *[F.collect_set(F.when(is_country, text("o", lang))).alias(f"countries_{lang}") for lang in ART_LANGS],
+    )
+    none = F.array().cast("array<string>")
+    versions = [
+        F.struct(
+            F.lit(lang).alias("lang"),
+            text("id", lang).alias("name"),
+            F.col(lang).isNotNull().alias("translated"),
+            *[F.sort_array(F.coalesce(f"{c}_{lang}", none)).alias(c) for c in ("styles", "countries")],
+        )
+        for lang in ART_LANGS
+    ]
+    return (
+        entities.join(values, ["domain", "id"], "left")
+        .join(texts, F.col("id") == texts["s"], "left")
+        .select("domain", "id", F.explode(F.array(*versions)).alias("v"))
+        .select("domain", "id", "v.*")
+    )

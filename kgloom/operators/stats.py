@@ -8,7 +8,7 @@ single partial-plus-final aggregation and ranked per facet with a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgloom.functions.dates import decade, decade_label
@@ -164,3 +164,50 @@ def approx_faceted_counts(band_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return vals.groupBy("facet", F.col("label").alias("value")).agg(
         F.approx_count_distinct("id", rsd).cast("long").alias("bands")
     )
+
+
+def stats_by_filter(band_rows: DataFrame, k: int = 15) -> DataFrame:
+    """Total, most awarded and largest bands under every combination of genre, country and decade filters.
+
+    A filter that isn't set is NULL.  A band passes if it holds every value
+    set, on whichever rows.  The lists hold the ids of the ``k`` passing bands
+    with most distinct awards or members, ties by id; bands with none are left
+    out.  Columns: ``genre, country, decade, total_bands, top_awarded_bands,
+    bands_with_most_members``.
+    """
+    filters = ["genre", "country", "decade"]
+    bands = (
+        band_rows.where(is_valid_id("id"))
+        .groupBy("id")
+        .agg(
+            F.collect_set(clean_text("genre")).alias("genres"),
+            F.collect_set(clean_text("country")).alias("countries"),
+            F.collect_set(decade("start_year").cast("int")).alias("decades"),
+            F.size(F.collect_set("award")).alias("awards"),
+            F.size(F.collect_set("member")).alias("members"),
+        )
+    )
+    for values, name in (("genres", "genre"), ("countries", "country"), ("decades", "decade")):
+        unset = F.array(F.lit(None).cast("int" if name == "decade" else "string"))
+        bands = bands.withColumn(name, F.explode(F.concat(values, unset))).drop(values)
+    totals = bands.groupBy(*filters).agg(F.count(F.lit(1)).alias("total"))
+    listed = bands.select(
+        *filters,
+        "id",
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("list"), F.col(c).alias("size")) for c in ("awards", "members")])
+        ).alias("l"),
+    ).select(*filters, "id", "l.*")
+    best = top_k(listed.where("size > 0"), [F.col("size").desc(), F.col("id")], k, per=[*filters, "list"])
+    # Grouping, unlike a join, takes filters that are not set as equal.
+    both = totals.unionByName(best.select(*filters, "list", "rank", "id"), allowMissingColumns=True)
+
+    def ids(name: str) -> Column:
+        found = F.collect_list(F.when(F.col("list") == name, F.struct("rank", "id")))
+        return F.sort_array(found)["id"]
+
+    return both.groupBy(*filters).agg(
+        F.max("total").alias("total_bands"),
+        ids("awards").alias("top_awarded_bands"),
+        ids("members").alias("bands_with_most_members"),
+    )

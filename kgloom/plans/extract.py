@@ -188,3 +188,34 @@ rk AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY id NULLS FIRST, n
          country NULLS FIRST, start_year NULLS FIRST) AS rnk FROM rows)
 SELECT term, id, name, genre, country, start_year FROM rk WHERE rnk <= 20
 """
+
+
+def multilingual_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog of bands and artworks in English, Romanian and French."""
+    return ex.multilingual_catalog(read_graph(spark, base_dir))
+
+
+MULTILINGUAL_CATALOG_SQL = """
+WITH g AS (SELECT DISTINCT s, p, o, lang FROM (FROM kg_statements UNION ALL FROM kg_terms) WHERE o IS NOT NULL),
+lab AS (SELECT s, lang, min(o) AS label FROM g WHERE p = 'http://kg.example/schema/label' GROUP BY s, lang),
+wanted AS (SELECT unnest(['en', 'ro', 'fr']) AS lang),
+cls AS (SELECT s AS id, regexp_extract(o, '[^/]*$') AS q FROM g WHERE p = 'http://kg.example/prop/direct/P31'
+        AND starts_with(o, 'http://kg.example/entity/')),
+e AS (SELECT DISTINCT id, 'music' AS domain FROM cls WHERE q = 'Q215380' UNION
+      SELECT DISTINCT id, 'art' FROM cls WHERE q IN ('Q3305213', 'Q860861', 'Q93184', 'Q11060274')),
+v AS (SELECT domain, id, o AS iri, CASE WHEN p LIKE '%/P495' THEN 'country' ELSE 'style' END AS part
+      FROM e JOIN g ON g.s = e.id
+      WHERE p = 'http://kg.example/prop/direct/P495' OR p = 'http://kg.example/prop/direct/'
+        || CASE WHEN domain = 'music' THEN 'P136' ELSE 'P135' END
+      UNION SELECT domain, id, id, 'name' FROM e),
+t AS (SELECT domain, id, part, w.lang, iri, arg_min(label, CASE lab.lang WHEN w.lang THEN 0 WHEN 'en' THEN 1
+          WHEN 'ro' THEN 2 WHEN 'fr' THEN 3 ELSE 4 END) AS label, coalesce(bool_or(lab.lang = w.lang), false) AS own
+      FROM v CROSS JOIN wanted w LEFT JOIN lab ON lab.s = iri
+        AND (lab.lang IN ('en', 'ro', 'fr') OR (lab.lang = 'de' AND domain = 'music'))
+      GROUP BY ALL),
+u AS (SELECT *, coalesce(label, regexp_extract(iri, '[^/]*$')) AS text FROM t)
+SELECT domain, id, lang, max(text) FILTER (part = 'name') AS name, bool_or(own) FILTER (part = 'name') AS translated,
+  coalesce(list_sort(list(DISTINCT text) FILTER (part = 'style')), []) AS styles,
+  coalesce(list_sort(list(DISTINCT text) FILTER (part = 'country')), []) AS countries
+FROM u GROUP BY domain, id, lang
+"""

@@ -258,3 +258,25 @@ SELECT i.question_id, i.location IS NOT NULL AS valid, i.location,
   coalesce(l.genres, CAST([] AS VARCHAR[])) AS genres, coalesce(l.counts, CAST([] AS BIGINT[])) AS counts
 FROM i LEFT JOIN l ON i.location = l.location AND i.years IS NOT DISTINCT FROM l.years
 """
+
+
+def band_stats_by_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The band dashboard prepared for every combination of its genre, country and decade filters."""
+    return st.stats_by_filter(read_table(spark, base_dir, "band_rows"))
+
+
+BAND_STATS_BY_FILTER_SQL = r"""
+WITH b AS (
+  SELECT id, regexp_replace(regexp_replace(genre, '[\r\n]', ' ', 'g'), '^\s+|\s+$', '', 'g') AS genre,
+    regexp_replace(regexp_replace(country, '[\r\n]', ' ', 'g'), '^\s+|\s+$', '', 'g') AS country,
+    CAST(floor(start_year / 10.0) * 10 AS INTEGER) AS decade, award, member
+  FROM band_rows WHERE id <> ''),
+n AS (SELECT id, count(DISTINCT award) AS awards, count(DISTINCT member) AS members FROM b GROUP BY id),
+g AS (SELECT id, genre FROM b WHERE genre IS NOT NULL UNION SELECT id, NULL FROM b),
+c AS (SELECT id, country FROM b WHERE country IS NOT NULL UNION SELECT id, NULL FROM b),
+d AS (SELECT id, decade FROM b WHERE decade IS NOT NULL UNION SELECT id, NULL FROM b)
+SELECT genre, country, decade, count(*) AS total_bands,
+  coalesce(list(id ORDER BY awards DESC, id) FILTER (awards > 0), [])[1:15] AS top_awarded_bands,
+  coalesce(list(id ORDER BY members DESC, id) FILTER (members > 0), [])[1:15] AS bands_with_most_members
+FROM n JOIN g USING (id) JOIN c USING (id) JOIN d USING (id) GROUP BY genre, country, decade
+"""

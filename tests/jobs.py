@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kgloom.plans import catalog, compare, extract, graph, history, loads, recommend, stats, vectors
+from kgloom.plans import catalog, compare, extract, graph, history, influence, loads, recommend, stats, vectors
 from kgloom.streaming import jobs as streaming
 
 # name: (job taking (spark, base_dir), DuckDB SQL over the tables as views)
@@ -55,6 +55,9 @@ JOBS_WITH_SQL = {
     "largest_bands": (stats.largest_bands, stats.LARGEST_BANDS_SQL),
     "share_of_max": (stats.share_of_max, stats.SHARE_OF_MAX_SQL),
     "genre_trends": (stats.genre_trends, stats.GENRE_TRENDS_SQL),
+    "influence_flows": (influence.influence_flows, influence.INFLUENCE_FLOWS_SQL),
+    "band_stats_by_filter": (stats.band_stats_by_filter, stats.BAND_STATS_BY_FILTER_SQL),
+    "multilingual_catalog": (extract.multilingual_catalog, extract.MULTILINGUAL_CATALOG_SQL),
     "band_value_history": (history.band_value_history, history.BAND_VALUE_HISTORY_SQL),
     "movement_evolution": (history.movement_evolution, history.MOVEMENT_EVOLUTION_SQL),
     "comparison_log_history": (history.comparison_log_history, history.COMPARISON_LOG_HISTORY_SQL),

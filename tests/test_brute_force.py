@@ -91,3 +91,28 @@ def test_substring_matching_matches_python(spark):
         if t.lower() in v.lower()
     }
     assert {(r.v, r.t) for r in contains_pairs(vdf, "v", tdf, "t").collect()} == want
+
+
+def test_influence_weights_solve_the_network_equations(spark):
+    import numpy as np
+
+    from kgloom.plans.influence import influences, network_weights
+
+    # Made-up links: a cycle, a hub, bands without influencers, repeats, a self-link and missing ends.
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("d", "a"), ("e", "a"), ("e", "f"), ("d", "a"), ("g", "g")]
+    rows = [*links, (None, "a"), ("a", None), ("", "b")]
+    pairs = sorted({(b, i) for b, i in links if b != i})
+    ids = sorted({x for p in pairs for x in p})
+    at, n = {x: i for i, x in enumerate(ids)}, len(ids)
+    passed = np.full((n, n), 1 / n)
+    for band in {b for b, _ in pairs}:
+        named = [i for b, i in pairs if b == band]
+        passed[:, at[band]] = 0
+        passed[[at[i] for i in named], at[band]] = 1 / len(named)
+    want = np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))
+    got = network_weights(influences(spark.createDataFrame(rows, "band_id string, influencer_id string"))).collect()
+    assert {r.id for r in got} == set(ids)
+    for r in got:
+        assert r.score == pytest.approx(want[at[r.id]], rel=1e-3)
+    nobody = spark.createDataFrame([], "band_id string, influencer_id string")
+    assert network_weights(influences(nobody)).collect() == []
