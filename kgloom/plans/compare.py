@@ -22,6 +22,13 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, D
     return requests, co.request_sides(requests), shown_solutions(read_table(spark, base_dir, "band_rows"))
 
 
+def _counts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requests, their sides and the counts of each side's solutions."""
+    requests, sides, solutions = _inputs(spark, base_dir)
+    values = co.materialize(co.value_counts(solutions))
+    return requests, sides, co.cohort_counts(values, co.term_matches(values, sides))
+
+
 def cohort_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band solutions tagged with every country-mode term their country contains."""
     requests = read_table(spark, base_dir, "compare_requests").where(F.col("mode") == "country")
@@ -41,8 +48,11 @@ def cohort_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 def cohort_diversity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size and diversity of each side of every country or genre request."""
     _, sides, solutions = _inputs(spark, base_dir)
-    profile = co.side_profile(co.cohort_counts(solutions, sides), sides)
-    bands = co.distinct_bands(co.band_sets(solutions, sides), sides)
+    solutions = co.materialize(solutions)
+    values = co.value_counts(solutions)
+    matches = co.materialize(co.term_matches(values, sides))
+    profile = co.side_profile(co.cohort_counts(values, matches), sides)
+    bands = co.distinct_bands(co.band_sets(solutions, matches), sides)
     return profile.join(bands, ["request_id", "side"]).select(
         "request_id", "side", "term", "total_bands", "distinct_bands", "diversity_score"
     )
@@ -50,58 +60,61 @@ def cohort_diversity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_top_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most frequent pivot values of each side."""
-    _, sides, solutions = _inputs(spark, base_dir)
-    return co.top_values(co.cohort_counts(solutions, sides), sides, 3)
+    _, sides, counts = _counts(spark, base_dir)
+    return co.top_values(counts, sides, 3)
 
 
 def cohort_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Truncated mean founding year and year range of each side."""
-    _, sides, solutions = _inputs(spark, base_dir)
-    p = co.side_profile(co.cohort_counts(solutions, sides), sides)
+    _, sides, counts = _counts(spark, base_dir)
+    p = co.side_profile(counts, sides)
     return p.select("request_id", "side", "avg_founded_year", "oldest", "newest", "era_range")
 
 
 def cohort_decades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per founding decade of each side."""
-    _, sides, solutions = _inputs(spark, base_dir)
-    return co.decade_counts(co.cohort_counts(solutions, sides), sides)
+    _, sides, counts = _counts(spark, base_dir)
+    return co.decade_counts(counts, sides)
 
 
 def cohort_peak_decade(spark: SparkSession, base_dir: str) -> DataFrame:
     """The busiest founding decade of each side."""
-    _, sides, solutions = _inputs(spark, base_dir)
-    return co.peak_decades(co.cohort_counts(solutions, sides), sides)
+    _, sides, counts = _counts(spark, base_dir)
+    return co.peak_decades(counts, sides)
 
 
 def cohort_rare_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of rare pivot values (under 5% of the side's rows) of each side."""
-    _, sides, solutions = _inputs(spark, base_dir)
-    return co.rare_shares(co.cohort_counts(solutions, sides), sides)
+    _, sides, counts = _counts(spark, base_dir)
+    return co.rare_shares(counts, sides)
 
 
 def cohort_winners(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which side is more diverse, more prolific and older, per request."""
-    requests, sides, solutions = _inputs(spark, base_dir)
-    return co.winners(co.side_profile(co.cohort_counts(solutions, sides), sides), requests)
+    requests, sides, counts = _counts(spark, base_dir)
+    return co.winners(co.side_profile(counts, sides), requests)
 
 
 def cohort_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name-pair overlap and shared bands per request."""
     _, sides, solutions = _inputs(spark, base_dir)
+    solutions = co.materialize(solutions)
     between = co.materialize(co.value_overlaps(solutions))
-    return co.overlaps(between, sides).join(co.shared_bands(co.band_sets(solutions, sides), sides), "request_id")
+    matches = co.materialize(co.term_matches(between, sides))
+    shared = co.shared_bands(co.band_sets(solutions, matches), sides)
+    return co.overlaps(between, matches, sides).join(shared, "request_id")
 
 
 def common_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to five pivot values found on both sides, per request."""
-    _, sides, solutions = _inputs(spark, base_dir)
-    return co.common_values(co.cohort_counts(solutions, sides), sides, 5)
+    _, sides, counts = _counts(spark, base_dir)
+    return co.common_values(counts, sides, 5)
 
 
 def exclusive_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to three pivot values per side that the other side lacks."""
-    _, sides, solutions = _inputs(spark, base_dir)
-    return co.exclusive_values(co.cohort_counts(solutions, sides), sides, 3)
+    _, sides, counts = _counts(spark, base_dir)
+    return co.exclusive_values(counts, sides, 3)
 
 
 def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
@@ -116,9 +129,11 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     and NULLs; its lists are empty.
     """
     sides = co.request_sides(requests, other_modes_all=True)
-    solutions = shown_solutions(band_rows)
-    counts = co.materialize(co.cohort_counts(solutions, sides))
-    bands = co.materialize(co.band_sets(solutions, sides))
+    solutions = co.materialize(shown_solutions(band_rows))
+    values = co.materialize(co.value_counts(solutions))
+    matches = co.materialize(co.term_matches(values, sides))
+    counts = co.materialize(co.cohort_counts(values, matches))
+    bands = co.materialize(co.band_sets(solutions, matches))
     key = ["request_id", "side"]
     prof = co.side_profile(counts, sides)
     top = (
@@ -140,8 +155,8 @@ def compare_report(requests: DataFrame, band_rows: DataFrame) -> DataFrame:
     )
     peak = co.peak_decades(counts, sides).select(*key, F.col("label").alias("most_productive_decade"))
     rare = co.rare_shares(counts, sides).select(*key, "genre_uniqueness")
-    ov = co.overlaps(co.materialize(co.value_overlaps(solutions)), sides)
-    sets = co.value_sets(counts, sides)
+    ov = co.overlaps(co.value_overlaps(solutions), matches, sides)
+    sets = co.materialize(co.value_sets(counts, sides))
     common = (
         co.common_values(counts, sides, 5, sets)
         .groupBy("request_id")
@@ -313,7 +328,7 @@ def comparison_log_rows(requests: DataFrame, between: DataFrame) -> DataFrame:
     ``country`` and ``genre`` compare all solutions with all.
     """
     sides = co.request_sides(requests, other_modes_all=True)
-    return requests.join(co.overlaps(between, sides), "request_id", "left").select(
+    return requests.join(co.overlaps(between, co.term_matches(between, sides), sides), "request_id", "left").select(
         "request_id",
         F.col("requested_at").alias("ts"),
         "mode",
