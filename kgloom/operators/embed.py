@@ -16,7 +16,7 @@ from kgloom.operators.solutions import band_values
 
 #: How much more a word of a genre or country label weighs than another of equal rarity.
 LABEL_BOOST = 4.0
-#: A word in more than this share of the texts is left out of a question that has others.
+#: Words in more than this share of the texts are scored once for all questions that name the same ones.
 COMMON_SHARE = 0.3
 
 
@@ -63,30 +63,49 @@ def embed_words(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
 def closest_bands(questions: DataFrame, bands: DataFrame, k: int = 10) -> DataFrame:
     """``question_id, rank, id, name, score``: the ``k`` bands with the most similar text for each question.
 
-    Questions are reduced to the words that tell bands apart (to common ones
-    if they have no others), and each distinct set of words is answered once.
-    Bands that share none of them score 0 and fill up short lists by id.
-    Questions that share no word with any band have no rows.
+    Scores are cosines over all known words of a question; each distinct set
+    of words is answered once.  Questions name few different sets of common
+    words, so the bands' products with those are summed per set.  Beyond the
+    bands that share a rarer word with a question, only the ``k`` best of its
+    set of common words can be among its answers.  Bands that share no word
+    score 0 and fill up short lists by id.  Questions that share no word with
+    any band have no rows.
     """
     weights = word_weights(bands).checkpoint()
     vectors = embed_words(bands.select("id", words_of(F.col("text")).alias("words")), "id", weights)
+    vectors = vectors.withColumnRenamed("weight", "held").checkpoint()
     asked = (
         questions.select("question_id", F.explode(words_of(F.col("text"))).alias("word"))
         .join(weights, "word")
         .groupBy("question_id")
         .agg(
-            F.array_sort(F.collect_set(F.when(~F.col("common"), F.col("word")))).alias("telling"),
-            F.array_sort(F.collect_set("word")).alias("all"),
+            F.array_sort(F.collect_set("word")).alias("words"),
+            F.array_sort(F.collect_set(F.when(F.col("common"), F.col("word")))).alias("shared"),
         )
-        .select("question_id", F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("all")).alias("words"))
+        .withColumn("asked", F.concat_ws(" ", "words"))
+        .checkpoint()
     )
-    sets = asked.select("words").distinct().withColumn("asked", F.concat_ws(" ", "words"))
-    scores = (
-        embed_words(sets, "asked", weights)
-        .withColumnRenamed("weight", "wanted")
+    sets = asked.select("asked", "words", "shared").distinct()
+    wanted = sets.select("asked", "shared", F.explode("words").alias("word")).join(weights, "word")
+    norms = wanted.groupBy("asked", "shared").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    products = F.sum(F.col("weight") * F.col("held"))
+    rare = wanted.where("not common").join(vectors, "word").groupBy("asked", "id").agg(products.alias("rare"))
+    common = (
+        sets.select("shared").distinct()
+        .select("shared", F.explode("shared").alias("word"))
+        .join(weights, "word")
         .join(vectors, "word")
-        .groupBy("asked", "id")
-        .agg(F.sum(F.col("wanted") * F.col("weight")).alias("score"))
+        .groupBy("shared", "id")
+        .agg(F.round(products, 12).alias("common"))
+        .checkpoint()
+    )
+    leading = top_k(common, [F.col("common").desc(), F.col("id")], k, per=["shared"])
+    score = lambda total: (total / F.col("norm")).alias("score")
+    scores = (
+        rare.join(norms, "asked")
+        .join(common, ["shared", "id"], "left")
+        .select("asked", "id", score(F.col("rare") + F.coalesce("common", F.lit(0.0))))
+        .unionByName(norms.join(leading, "shared").select("asked", "id", score(F.col("common"))))
     )
     first_ids = [r.id for r in bands.select("id").orderBy("id").limit(k).collect()]
     fillers = sets.select("asked", F.explode(F.array(*map(F.lit, first_ids)).cast("array<string>")).alias("id"))
@@ -95,7 +114,7 @@ def closest_bands(questions: DataFrame, bands: DataFrame, k: int = 10) -> DataFr
     scored = every.groupBy("asked", "id").agg(F.round(F.max("score"), 9).alias("score"))
     best = top_k(scored, [F.col("score").desc(), F.col("id")], k, per=["asked"])
     return (
-        asked.withColumn("asked", F.concat_ws(" ", "words"))
+        asked.select("question_id", "asked")
         .join(best, "asked")
         .join(bands.select("id", "name"), "id")
         .select("question_id", F.col("rank").cast("int").alias("rank"), "id", "name", "score")

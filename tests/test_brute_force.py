@@ -72,6 +72,31 @@ def test_question_search_matches_plain_cosine(spark):
         assert r.score == pytest.approx(want, abs=1e-8)
 
 
+def test_common_words_count_in_questions(spark):
+    """Most bands play rock, and it still ranks them."""
+    places = ["Czech Republic", "France", "Spain"]
+    rows = [
+        (n, f"b{n:02}", f"Band {n % 5}", "jazz" if n % 4 == 0 else "rock", places[n % 3], None, None, None)
+        for n in range(24)
+    ]
+    texts = spark.createDataFrame([], "text_id long, band_id string, description string")
+    described = embed.band_descriptions(bands(spark, rows), texts)
+    words = {r.id: set(re.findall(r"\w+", r.text.lower())) for r in described.collect()}
+    weights = {r.word: r for r in embed.word_weights(described).collect()}
+    assert weights["rock"].common and not weights["jazz"].common
+    asked = {1: "rock from Czech Republic", 2: "a rock band", 3: "jazz or rock", 4: "band", 5: "rock 3"}
+    questions = spark.createDataFrame(list(asked.items()), "question_id long, text string")
+    norm = lambda ws: math.sqrt(sum(weights[w].weight ** 2 for w in ws))
+    want = []
+    for number, text in asked.items():
+        known = set(text.lower().split()) & set(weights)
+        cosine = lambda ws: sum(weights[w].weight ** 2 for w in known & ws) / norm(known) / norm(ws)
+        ranked = sorted((-round(cosine(ws), 9), band) for band, ws in words.items())
+        want += [(number, rank, band) for rank, (_, band) in enumerate(ranked[:7], 1)]
+    got = embed.closest_bands(questions, described, k=7).collect()
+    assert sorted((r.question_id, r.rank, r.id) for r in got) == want
+
+
 def test_substring_matching_matches_python(spark):
     import random
 
