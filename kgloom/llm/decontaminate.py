@@ -1,16 +1,15 @@
 """Benchmark passages in documents, found by edit distance.
 
-A random walk over the words of a window (the CGK embedding) turns windows at
-a small edit distance into sequences that mostly agree place by place.  Some
-places, sampled anew for each repetition, make a look-up key.  Windows of an
-item's size around each hit are then compared with the item by exact edit
-distance.
+An item of which ``n`` words may be edited is cut into ``n + 1`` pieces.  Each
+edit spoils one piece at most, so every copy holds one of them word for word,
+and looking the pieces up misses no copy.  Where the words around a piece are
+mostly the item's, exact edit distance decides.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,27 +20,33 @@ from pyspark.sql import functions as F
 
 from kgloom.llm.words import mix, slices, word_hashes
 
-STEPS, SAMPLED, REPETITIONS, STRIDE = 12, 6, 4, 2
-#: Steps over which two windows that share a key are compared, and the share that must agree.
-LONG_STEPS, LEAST_EQUAL = 32, 0.5
 #: Items of fewer words turn up by chance.
 LEAST_WORDS = 8
 MOST_EDITED = 0.25
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 1 << 24
-#: Pairs of windows that are compared at a time.
-PAIRS = 1 << 20
+#: Pairs of places, and words around them, that are compared at a time.
+PAIRS, AROUND = 1 << 18, 1 << 21
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Pieces(NamedTuple):
+    """Pieces of one size, by hash: their items, and where they start in them."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+    seen: np.ndarray
 
 
 class Index(NamedTuple):
-    """The items' words one after another, where each item starts, and by repetition the sorted keys of their windows."""
+    """The items' words one after another, where each item starts, its pieces by size, and which words it has."""
 
     ids: list[int]
     words: np.ndarray
     first: np.ndarray
-    keys: list[np.ndarray]
-    at: list[np.ndarray]
-    filters: list[np.ndarray]
+    pieces: dict[int, Pieces]
+    members: np.ndarray
 
 
 class Hit(NamedTuple):
@@ -51,85 +56,92 @@ class Hit(NamedTuple):
     edits: int
 
 
-def _coins(words: np.ndarray, repetition: int) -> np.ndarray:
-    """For each word, a bit for each step: whether a walk that stands on the word moves on."""
-    return mix(words + np.uint64(repetition + 1))
+def most_edits(lengths: np.ndarray) -> np.ndarray:
+    """How many words of items of these lengths may be edited."""
+    return np.where(lengths >= LEAST_WORDS, MOST_EDITED * lengths, 0).astype(np.int64)
 
 
-def _moves(coins: np.ndarray, step: int) -> np.ndarray:
-    return ((coins >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+def _marks(keys: np.ndarray) -> np.ndarray:
+    """A table in which the low bits of each key are marked; its size is a power of two."""
+    marks = np.zeros(1 << max(16, (8 * len(keys)).bit_length()), bool)
+    marks[keys & np.uint64(len(marks) - 1)] = True
+    return marks
 
 
-def walk_keys(words: np.ndarray, coins: np.ndarray, starts: np.ndarray, repetition: int) -> np.ndarray:
-    """Sampled places of the embeddings of the windows that begin at ``starts``.
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return marks[keys & np.uint64(len(marks) - 1)]
 
-    At each step the walk writes down the word it stands on; a coin that
-    belongs to the step and the word decides whether it moves on.
-    """
-    sampled = set(np.random.default_rng(repetition).choice(STEPS, SAMPLED, replace=False).tolist())
-    at, keys = starts.copy(), np.zeros(len(starts), np.uint64)
-    for step in range(max(sampled) + 1):
-        if step in sampled:
-            keys = keys * np.uint64(0x9E3779B97F4A7C15) + words[at]
-        at += _moves(coins[at], step)
-    return mix(keys)
-
-
-def agreement(
-    words: np.ndarray, coins: np.ndarray, at: np.ndarray, others: np.ndarray, other_coins: np.ndarray,
-    other_at: np.ndarray, other_ends: np.ndarray,
-) -> np.ndarray:
-    """The share of steps at which the embeddings of two windows are equal, up to the end of the second."""
-    at, other_at = at.copy(), other_at.copy()
-    equal, steps = np.zeros(len(at)), np.zeros(len(at))
-    for step in range(LONG_STEPS):
-        inside = other_at < other_ends
-        equal += inside & (words[at] == others[other_at])
-        steps += inside
-        at += _moves(coins[at], step)
-        other_at += _moves(other_coins[other_at], step)
-    return equal / steps
 
+def _runs(words: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the sizes, the hashes of all runs of so many words."""
+    rolled = words
+    for size in range(1, max(sizes, default=0) + 1):
+        if size > 1:
+            rolled = rolled[:-1] * _BASE + words[size - 1 :]
+        if size in sizes:
+            yield size, rolled
 
-def _padded(words: np.ndarray) -> np.ndarray:
-    return np.concatenate((words, np.zeros(LONG_STEPS, np.uint64)))
+
+def _owned(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+    return mix(words + items.astype(np.uint64) * _BASE)
 
 
 def build_index(item_ids: list[int], texts: list[str]) -> Index:
     words, first = word_hashes(pa.array(texts, pa.string()))
-    long = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
-    starts = np.concatenate([np.zeros(0, np.int64), *(np.arange(first[k], first[k + 1] - SAMPLED + 1) for k in long)])
-    words = _padded(words)
-    index = Index(item_ids, words, first, [], [], [])
-    for repetition in range(REPETITIONS):
-        keys = walk_keys(words, _coins(words, repetition), starts, repetition)
+    lengths = np.diff(first)
+    counts = np.where(lengths >= LEAST_WORDS, most_edits(lengths) + 1, 0)
+    items = np.repeat(np.arange(len(lengths)), counts)
+    nth = np.arange(len(items)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts, ends = (k * lengths[items] // counts[items] for k in (nth, nth + 1))
+    sizes, pieces = ends - starts, {}
+    for size, hashes in _runs(words, set(sizes.tolist())):
+        which = np.flatnonzero(sizes == size)
+        keys = hashes[first[items[which]] + starts[which]]
         order = np.argsort(keys, kind="stable")
-        index.keys.append(keys[order])
-        index.at.append(starts[order])
-        seen = np.zeros(1 << 22, bool)
-        seen[keys & np.uint64(len(seen) - 1)] = True
-        index.filters.append(seen)
-    return index
-
-
-def _candidates(index: Index, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places in ``words`` and in the index whose windows share a key and mostly agree."""
-    starts, padded = np.arange(0, len(words), STRIDE), _padded(words)
-    for repetition in range(REPETITIONS if len(index.at[0]) else 0):
-        coins, item_coins = _coins(padded, repetition), _coins(index.words, repetition)
-        keys = walk_keys(padded, coins, starts, repetition)
-        passed = np.flatnonzero(index.filters[repetition][keys & np.uint64((1 << 22) - 1)])
-        low = np.searchsorted(index.keys[repetition], keys[passed], "left")
-        counts = np.searchsorted(index.keys[repetition], keys[passed], "right") - low
+        which = which[order]
+        pieces[size] = Pieces(keys[order], items[which], starts[which], _marks(keys))
+    return Index(item_ids, words, first, pieces, _marks(_owned(words, np.repeat(np.arange(len(lengths)), lengths))))
+
+
+def _promising(
+    index: Index, words: np.ndarray, items: np.ndarray, begins: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> np.ndarray:
+    """Whether enough words around each place, between ``first`` and ``last``, are the item's."""
+    lengths = index.first[items + 1] - index.first[items]
+    most = most_edits(lengths)
+    low, high = np.maximum(first, begins - most), np.minimum(last, begins + lengths + most)
+    sizes = np.maximum(0, high - low)
+    ends, enough = np.cumsum(sizes), np.zeros(len(items), bool)
+    start = 0
+    while start < len(items):
+        before = ends[start] - sizes[start]
+        stop = max(start + 1, int(np.searchsorted(ends, before + AROUND, "right")))
+        part = slice(start, stop)
+        owners = np.repeat(np.arange(start, stop), sizes[part])
+        at = np.arange(len(owners)) + before - (ends - sizes)[owners] + low[owners]
+        theirs = _marked(index.members, _owned(words[at], items[owners]))
+        enough[part] = np.bincount(owners[theirs] - start, minlength=stop - start) >= (lengths - most)[part]
+        start = stop
+    return enough
+
+
+def _candidates(index: Index, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Texts, items that may stand in them, and the word of the text at which the item would start without edits."""
+    for size, hashes in _runs(words, index.pieces):
+        pieces = index.pieces[size]
+        passed = np.flatnonzero(_marked(pieces.seen, hashes))
+        low = np.searchsorted(pieces.keys, hashes[passed], "left")
+        counts = np.searchsorted(pieces.keys, hashes[passed], "right") - low
         ends = np.cumsum(counts)
         for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
             pairs = np.arange(start, min(start + PAIRS, int(ends[-1])))
             which = np.searchsorted(ends, pairs, "right")
-            at = starts[passed[which]]
-            item_at = index.at[repetition][low[which] + pairs - (ends - counts)[which]]
-            item_ends = index.first[np.searchsorted(index.first, item_at, "right")]
-            alike = agreement(padded, coins, at, index.words, item_coins, item_at, item_ends) >= LEAST_EQUAL
-            yield at[alike], item_at[alike]
+            at = passed[which]
+            piece = low[which] + pairs - (ends - counts)[which]
+            docs, items = np.searchsorted(first, at, "right") - 1, pieces.items[piece]
+            begins = at - pieces.offsets[piece]
+            good = _promising(index, words, items, begins, first[docs], first[docs + 1])
+            yield from zip(docs[good].tolist(), items[good].tolist(), (begins - first[docs])[good].tolist())
 
 
 def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -145,10 +157,12 @@ def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 
 def _confirm(words: np.ndarray, item_id: int, item: np.ndarray, start: int) -> Hit | None:
-    """The item in the words around the place where it should start, if at most ``MOST_EDITED`` of it is edited."""
+    """The item in the words around the place where it should start, if no more of it is edited than may be."""
     if start >= 0 and np.array_equal(words[start : start + len(item)], item):
         return Hit(item_id, start, start + len(item), 0)
-    most = int(MOST_EDITED * len(item))
+    most = int(most_edits(len(item)))
+    if not most:
+        return None
     low, high = max(0, start - most), min(len(words), start + len(item) + most)
     window = words[low:high]
     there = set(window.tolist())
@@ -166,19 +180,16 @@ def find_items(index: Index, texts: pa.Array) -> list[list[Hit]]:
     words, first = word_hashes(texts)
     found: list[dict[int, Hit]] = [{} for _ in range(len(texts))]
     tried = set()
-    for at, item_at in _candidates(index, words):
-        docs, items = (np.searchsorted(f, x, "right") - 1 for f, x in ((first, at), (index.first, item_at)))
-        begins = at - first[docs] - (item_at - index.first[items])
-        for place in zip(docs.tolist(), items.tolist(), begins.tolist()):
-            doc, which, start = place
-            best = found[doc].get(which)
-            if place in tried or best and best.edits == 0:
-                continue
-            tried.add(place)
-            item = index.words[index.first[which] : index.first[which + 1]]
-            hit = _confirm(words[first[doc] : first[doc + 1]], index.ids[which], item, start)
-            if hit and (best is None or hit.edits < best.edits):
-                found[doc][which] = hit
+    for place in _candidates(index, words, first):
+        doc, which, start = place
+        best = found[doc].get(which)
+        if place in tried or best and best.edits == 0:
+            continue
+        tried.add(place)
+        item = index.words[index.first[which] : index.first[which + 1]]
+        hit = _confirm(words[first[doc] : first[doc + 1]], index.ids[which], item, start)
+        if hit and (best is None or (hit.edits, hit.start_word) < (best.edits, best.start_word)):
+            found[doc][which] = hit
     return [sorted(hits.values()) for hits in found]
 
 
