@@ -18,11 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgloom.llm.words import mix, slices, word_hashes
+from kgloom.llm.words import mix, slices, text_buffer, word_hashes
 
-#: Items of fewer words turn up by chance.
+#: Edited copies of items of fewer words turn up by chance; these are looked for word for word.
 LEAST_WORDS = 8
 MOST_EDITED = 0.25
+#: Characters of scripts that put no spaces between words, and the least first byte that they have in UTF-8.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+UNSPACED_BYTE = 0xE0
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 1 << 24
 #: Pairs of places, and words around them, that are compared at a time.
@@ -56,6 +59,14 @@ class Hit(NamedTuple):
     edits: int
 
 
+def word_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes as of ``word_hashes``; each character of a script written without spaces is a word."""
+    content, _ = text_buffer(texts)
+    if (content >= UNSPACED_BYTE).any():
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()), UNSPACED, r" \1 ")
+    return word_hashes(texts)
+
+
 def most_edits(lengths: np.ndarray) -> np.ndarray:
     """How many words of items of these lengths may be edited."""
     return np.where(lengths >= LEAST_WORDS, MOST_EDITED * lengths, 0).astype(np.int64)
@@ -87,9 +98,9 @@ def _owned(words: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 
 def build_index(item_ids: list[int], texts: list[str]) -> Index:
-    words, first = word_hashes(pa.array(texts, pa.string()))
+    words, first = word_sequence(pa.array(texts, pa.string()))
     lengths = np.diff(first)
-    counts = np.where(lengths >= LEAST_WORDS, most_edits(lengths) + 1, 0)
+    counts = np.where(lengths > 0, most_edits(lengths) + 1, 0)
     items = np.repeat(np.arange(len(lengths)), counts)
     nth = np.arange(len(items)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts, ends = (k * lengths[items] // counts[items] for k in (nth, nth + 1))
@@ -177,7 +188,7 @@ def _confirm(words: np.ndarray, item_id: int, item: np.ndarray, start: int) -> H
 
 def find_items(index: Index, texts: pa.Array) -> list[list[Hit]]:
     """For each text, the items that stand in it, each at its closest place."""
-    words, first = word_hashes(texts)
+    words, first = word_sequence(texts)
     found: list[dict[int, Hit]] = [{} for _ in range(len(texts))]
     tried = set()
     for place in _candidates(index, words, first):
@@ -216,9 +227,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``(doc_id, item_id, start_word, end_word, edits)`` for each benchmark item in each document that holds it.
 
-    A quarter of an item's words may be changed, left out or added; case and
-    white space don't count.  Items of fewer than eight words are not looked
-    for.  Null texts hold nothing; an item without an id has id -1.
+    A quarter of an item's words may be changed, left out or added; items of
+    fewer than eight words must stand there word for word.  Case and white
+    space don't count.  In scripts without spaces between words, such as
+    Chinese, each character counts as a word.  Null texts hold nothing; an item without an id has id -1.
     """
     names = ["doc_id", *Hit._fields]
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
