@@ -17,7 +17,24 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+IBAN_HEAD = re.compile(r"\b[A-Z]{2}[0-9]{2}")
+#: What follows the head of an account number in a country without a known length.
+IBAN_REST = re.compile(r"(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+#: Characters of an account number by country.
+IBAN_LENGTHS = {
+    entry[:2]: int(entry[2:])
+    for entry in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 "
+        "EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 "
+        "KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 "
+        "PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 "
+        "UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
+IBAN_RESTS = {
+    country: re.compile(rf"(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}\x20?[A-Z0-9]{{{length % 4}}}(?<!\x20)\b")
+    for country, length in IBAN_LENGTHS.items()
+}
 DIGITS = re.compile(r"[0-9]")
 
 #: By kind, in output order: the score of a confirmed match, and the words nearby that raise it.
@@ -81,10 +98,14 @@ def numbers(text: str) -> Iterator[Span]:
 
 
 def accounts(text: str) -> Iterator[Span]:
-    for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
+    """Account numbers, each as long as its country has them, whatever follows."""
+    free = 0
+    for head in IBAN_HEAD.finditer(text):
+        rest = IBAN_RESTS.get(head[0][:2], IBAN_REST).match(text, head.end()) if head.start() >= free else None
+        account = (head[0] + rest[0]).replace(" ", "") if rest else ""
         if 15 <= len(account) <= 34 and mod97(account):
-            yield Span("iban", *m.span())
+            free = rest.end()
+            yield Span("iban", head.start(), free)
 
 
 def personal_data(text: str) -> list[Span]:
