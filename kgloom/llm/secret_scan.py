@@ -10,19 +10,22 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Whole runs of key characters with a digit among the first 40.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,39}+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: Whole runs of key characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 KINDS = ("assign", "access", "hex", "random")
 
 #: Character classes from narrow to wide, and the bits per character from which a window counts as random.
 CLASSES = (("[0-9a-f]+", 3.2), ("[0-9A-F]+", 3.2), ("[A-Z0-9]+", 3.6), (".+", 3.8))
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Random-looking strings that are no secrets: UUIDs, placeholders, paths, and alphabets written out.
+#: A word as names have them: evenly written, or a single letter on its own.
+WORD = r"[A-Z]?[a-z]{2,15}+(?![a-z])|[A-Z]{2,15}+(?![A-Z])|(?<![A-Za-z0-9])[A-Za-z](?![A-Za-z])"
+#: Random-looking strings that are no secrets: UUIDs, placeholders, alphabets written out, names, and paths of names.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)example|sample|placeholder|dummy|xxxx|0123456789|abcdefgh",
-    r"^/|/.*/.*/",
+    rf"^(?:{WORD}|[+/_=-])++$",
+    rf"^(?=[^/]*+/)(?:{WORD}|[0-9]{{1,4}}+(?![0-9])|[+/_=-])++$",
 )
 
 
