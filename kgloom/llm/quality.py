@@ -89,11 +89,11 @@ def word_vectors(docs: DataFrame, text_col: str) -> np.ndarray:
 def pool(vectors: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Features of each text: mean and spread of its words' vectors, its length and its share of distinct words."""
     out = np.zeros((len(offsets) - 1, FEATURES), np.float32)
-    both, rows = np.hstack([vectors, vectors * vectors]), _rows(words)
+    both = np.hstack([vectors, vectors * vectors])
     for k, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         if end > start:
-            distinct, counts = np.unique(rows[start:end], return_counts=True)
-            sums = (counts / (end - start)).astype(np.float32) @ both[distinct]
+            distinct, counts = np.unique(words[start:end], return_counts=True)
+            sums = (counts / (end - start)).astype(np.float32) @ both[_rows(distinct)]
             out[k, : 2 * DIMENSIONS] = sums
             out[k, 2 * DIMENSIONS :] = np.log1p(end - start), len(distinct) / (end - start)
     mean, square = out[:, :DIMENSIONS], out[:, DIMENSIONS : 2 * DIMENSIONS]

@@ -159,6 +159,15 @@ def test_quality_scores_hold_on_unseen_documents(spark, docs_of, prose):
     assert np.mean(unseen) > 0.97 and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_share_of_distinct_words_counts_words():
+    import numpy as np
+
+    words = np.random.default_rng(0).integers(0, 1 << 63, 20_000).astype(np.uint64)
+    vectors = np.zeros((quality.WORDS, quality.DIMENSIONS), np.float32)
+    features = quality.pool(vectors, np.concatenate((words, words, words)), np.array([0, 20_000, 60_000]))
+    assert features[:, -1].tolist() == pytest.approx([1, 0.5])
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(4, 1), (6, 0)], "doc_id long, quality int")
     for known in (labels, labels.where("false")):
