@@ -13,14 +13,17 @@ from kgloom.llm import (
     chat,
     decontaminate,
     exact_dedup,
+    hard_negatives,
     near_dedup,
     packing,
     pii,
     quality,
     secret_scan,
+    source_divergence,
     token_counts,
     tokenizer,
     url_filter,
+    warc,
 )
 from kgloom.sources.tables import read_table
 
@@ -31,6 +34,39 @@ SELECT doc_id, max(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size,
 FROM d WINDOW w AS (PARTITION BY text)
 """
 
+AUDIT_SOURCES_SQL = r"""
+WITH d AS (
+  SELECT row_number() OVER () AS r, coalesce(lang, '') AS lang, coalesce(source, '') AS source, coalesce(text, '') AS text
+  FROM documents),
+w AS (
+  SELECT r, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS word FROM d),
+t AS (
+  SELECT r, lang, source, translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term, count(*) AS n
+  FROM w GROUP BY ALL),
+k AS (SELECT lang, term, sum(n) AS total FROM t GROUP BY ALL HAVING count(*) >= 30),
+c AS (SELECT lang, source, term, sum(n) AS n FROM t SEMI JOIN k USING (lang, term) GROUP BY ALL),
+l AS (SELECT lang, count(*) AS v, sum(total) AS size FROM k GROUP BY lang),
+s AS (
+  SELECT lang, source, coalesce(v, 0) AS v, l.size AS lang_size, coalesce(c.size, 0) AS size
+  FROM (SELECT DISTINCT lang, source FROM d) LEFT JOIN l USING (lang)
+  LEFT JOIN (SELECT lang, source, sum(n) AS size FROM c GROUP BY ALL) AS c USING (lang, source)),
+p AS (
+  SELECT lang, source, term, coalesce(n, 0) AS n,
+    1 + 1000000000::HUGEINT * (coalesce(n, 0) + 5) // (size + 5 * v) AS p,
+    1 + 1000000000::HUGEINT * (total + 5) // (lang_size + 5 * v) AS q
+  FROM s JOIN k USING (lang) LEFT JOIN c USING (lang, source, term)),
+f AS (
+  SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(o.v, 0) AS value
+  FROM s AS a JOIN s AS b ON a.lang = b.lang AND a.source <> b.source LEFT JOIN (
+    SELECT x.lang, x.source AS one, y.source AS other, sum(abs(x.p - y.p)) AS v
+    FROM p AS x JOIN p AS y ON x.lang = y.lang AND x.term = y.term GROUP BY ALL) AS o
+  ON o.lang = a.lang AND o.one = a.source AND o.other = b.source
+  UNION ALL SELECT lang, source, 'term', term, p - q FROM p WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, CAST(value AS BIGINT) AS value, CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS rank FROM f)
+WHERE part = 'pair' OR rank <= 50
+"""
+
 
 def find_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items that stand in documents: a row for each document and item."""
@@ -148,3 +184,23 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the group of similar ones that it belongs to."""
     return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"), "doc_id", "text")
+
+
+def audit_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, and the terms that each of them prefers."""
+    return source_divergence.audit_sources(read_table(spark, base_dir, "documents"), "lang", "source", "text")
+
+
+def mine_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh takes the next label, as a wrong one would be."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_negatives(vectors, "vec_id", "label", "embedding", F.col("vec_id") % 100 == 0)
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from normalised web archives, repeated payloads as references."""
+    archives = warc.archive_pages(read_table(spark, base_dir, "pages"), "page_id", "url", "html")
+    return warc.read_archives(archives).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
