@@ -112,12 +112,8 @@ def read_graph_store(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(TRIPLE_SCHEMA).parquet(location).select(*TRIPLE_COLUMNS)
 
 
-def merge_triples(triples: DataFrame, location: str) -> None:
-    """Add ``triples`` to the stored graph as a set union, partitioned by predicate.
-
-    Only triples not yet stored are appended (``lang`` compared NULL-safe),
-    so merging the same triples again adds nothing and nothing is deleted.
-    """
+def unstored_triples(triples: DataFrame, location: str) -> DataFrame:
+    """The distinct triples that the stored graph lacks (``lang`` compared NULL-safe)."""
     spark = triples.sparkSession
     new = triples.select(*TRIPLE_COLUMNS).distinct()
     if path_exists(spark, location):
@@ -126,9 +122,23 @@ def merge_triples(triples: DataFrame, location: str) -> None:
         stored = read_graph_store(spark, location)
         cond = [new[c].eqNullSafe(stored[c]) for c in TRIPLE_COLUMNS]
         new = new.join(stored, cond, "left_anti")
+    return new
+
+
+def append_triples(new: DataFrame, location: str) -> None:
+    """Append triples that the stored graph lacks, partitioned by predicate."""
     new.write.mode("append").partitionBy("p").parquet(location)
 
 
+def merge_triples(triples: DataFrame, location: str) -> None:
+    """Add ``triples`` to the stored graph as a set union, partitioned by predicate.
+
+    Only triples not yet stored are appended, so merging the same triples
+    again adds nothing and nothing is deleted.
+    """
+    append_triples(unstored_triples(triples, location), location)
+
+
 def append_log(df: DataFrame, location: str) -> None:
     """Append rows to a Parquet log; earlier rows stay."""
     df.write.mode("append").parquet(location)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kgloom.plans import catalog, compare, extract, graph, history, influence, loads, recommend, stats, vectors
+from kgloom.plans import catalog, compare, extract, graph, history, influence, loads, recommend, refresh, stats, vectors
 from kgloom.streaming import jobs as streaming
 
 # name: (job taking (spark, base_dir), DuckDB SQL over the tables as views)
@@ -46,6 +46,7 @@ JOBS_WITH_SQL = {
     "same_creator_in_graph": (recommend.same_creator_in_graph, recommend.SAME_CREATOR_IN_GRAPH_SQL),
     "scored_similar_bands": (recommend.scored_similar_bands, recommend.SCORED_SIMILAR_BANDS_SQL),
     "recommend_all_bands": (recommend.recommend_all_bands, recommend.RECOMMEND_ALL_BANDS_SQL),
+    "similar_artists": (recommend.similar_artists, recommend.SIMILAR_ARTISTS_SQL),
     "top_catalog_values": (stats.top_catalog_values, stats.TOP_CATALOG_VALUES_SQL),
     "top_graph_values": (stats.top_graph_values, stats.TOP_GRAPH_VALUES_SQL),
     "top_band_countries": (stats.top_band_countries, stats.TOP_BAND_COUNTRIES_SQL),
@@ -84,6 +85,7 @@ JOBS_WITH_SQL = {
     "load_art": (loads.load_art_job, loads.LOAD_ART_SQL),
     "curate_art": (loads.curate_art_job, loads.CURATE_ART_SQL),
     "refresh_store": (loads.refresh_store_job, loads.REFRESH_STORE_SQL),
+    "refresh_run_report": (refresh.refresh_run_report, refresh.REFRESH_RUN_REPORT_SQL),
     "write_catalog": (loads.write_catalog_job, loads.WRITE_CATALOG_SQL),
     "merge_triples": (loads.merge_triples_job, loads.MERGE_TRIPLES_SQL),
     "export_ntriples": (loads.export_ntriples_job, loads.EXPORT_NTRIPLES_SQL),

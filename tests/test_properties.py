@@ -7,6 +7,7 @@ import glob
 import io
 import json
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from kgloom.operators import matching
 from kgloom.operators.catalog import band_catalog
 from kgloom.operators.ranking import dense_sequence
-from kgloom.operators.recommend import recommend_all_bands
+from kgloom.operators.similar_sets import similar_sets
 from kgloom.operators.stats import approx_faceted_counts
 from kgloom.operators.triples import band_triples, ntriples_lines
 from kgloom.plans import compare, loads, vectors
@@ -53,9 +54,26 @@ def test_dense_sequence_numbers_like_row_number(spark, sf001):
     assert _same(seq.select("ord", "seq"), ref)
 
 
-def test_all_band_recommendations_do_not_depend_on_the_enumeration_limit(spark, sf0001):
-    rows = read_table(spark, sf0001, "band_rows")
-    assert _same(recommend_all_bands(rows, 5, max_enumerated=10), recommend_all_bands(rows, 5, max_enumerated=2))
+@pytest.mark.parametrize("seed", range(4))
+def test_similar_sets_match_a_comparison_of_all_pairs(spark, seed):
+    rng = random.Random(seed)
+    # Popular values first; sets of up to 25 values, many of them equal or nearly so.
+    values = [f"{'gc'[n % 2]}{n:02}" for n in range(40)]
+    pick = lambda: set(rng.choices(values, [1 / (n + 1) for n in range(40)], k=rng.choice([1, 2, 3, 8, 25])))
+    bases = [pick() for _ in range(40)]
+    sets = {k: rng.choice(bases) ^ ({rng.choice(values)} if rng.random() < 0.5 else set()) for k in range(250)}
+    sets |= {300 + k: set(values[:20]) for k in range(8)}
+    want = []
+    for a, mine in sets.items():
+        scored = []
+        for b, other in sets.items():
+            if a != b and any(v[0] == "g" for v in mine & other):
+                scored.append((-len(mine & other) / len(mine | other), b, sorted(mine & other)))
+        want += [(a, rank, b, -score, shared) for rank, (score, b, shared) in enumerate(sorted(scored)[:5], 1)]
+    table = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "id long, vals array<string>")
+    assert sorted(map(tuple, similar_sets(table, "g").collect())) == sorted(want)
+    few = table.where("id % 7 = 0").select("id")
+    assert sorted(map(tuple, similar_sets(table, "g", few).collect())) == sorted(w for w in want if w[0] % 7 == 0)
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
