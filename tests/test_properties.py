@@ -191,6 +191,27 @@ def test_approximate_search_accuracy(spark, sf001):
     assert recall >= 0.9
 
 
+def test_a_search_of_all_clusters_is_exact(spark, tmp_path, monkeypatch):
+    from kgloom.operators import vectors as search
+
+    monkeypatch.setattr(search, "PART_ROWS", 5)  # clusters are scored in several parts
+    rng = random.Random(1)
+    vector = lambda n: [rng.gauss(0, 1) for _ in range(n)]
+    rows = [(k, f"e{k}", vector(8)) for k in range(90)] + [(90 + k, None, [1.0] * 8) for k in range(30)]
+    rows += [(200 + k, "short", vector(3)) for k in range(12)] + [(300, "zero", [0.0] * 8), (301, "none", None), (302, "empty", [])]
+    items = spark.createDataFrame(rows, "vec_id long, entity_id string, vector array<float>")
+    queries = items.where("vec_id % 7 = 0 or vec_id >= 195")
+    index = search.build_index(items, str(tmp_path / "index"), clusters=6)
+    found = lambda df: sorted((r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in df.collect())
+    want = found(search.cosine_top_k(items.where("vector is not null"), queries.where("vector is not null"), 4))
+    assert want and found(search.search_index(index, queries, 4, probes=6)) == want
+    # A stored index answers later searches, given its clusters.
+    again = search.open_index(spark, str(tmp_path / "index"), index.centers)
+    assert found(search.search_index(again, queries, 4, probes=6)) == want
+    nothing = search.build_index(items.where("false"), str(tmp_path / "nothing"))
+    assert search.search_index(nothing, queries, 4).count() == 0
+
+
 def test_approximate_distinct_counts_within_bound(spark, sf001):
     rows = read_table(spark, sf001, "band_rows")
     approx = {(r.facet, r.value): r.bands for r in approx_faceted_counts(rows).where(F.col("facet") == "genre").collect()}
