@@ -142,6 +142,7 @@ def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
         F.sha2(written(F.filter("spans", lambda s: s["kind"] != "iban")), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
+        F.transform("spans", lambda s: s["score"]).alias("scores"),
     )
 
 

@@ -86,7 +86,9 @@ def emails(text: str) -> Iterator[Span]:
 def numbers(text: str) -> Iterator[Span]:
     """IP addresses, then cards, then phone numbers."""
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        # Leading zeros are cut first: a part may be longer than the numbers that Python reads.
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             yield Span("ip", *m.span())
     for m in CARD.finditer(text):
         digits = "".join(DIGITS.findall(m[0])) if m.end() - m.start() <= 40 else ""
@@ -136,7 +138,10 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_personal_data(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, spans)`` for every row: ``array<struct<kind, start, end, score>>``, positions in characters.
 
-    Null texts have no spans.
+    ``score`` says how surely a span is personal data, from its kind and the
+    words around it; all confirmed spans are returned, so that a reader may
+    choose from which score on to act.  Null texts have no spans.  The time
+    grows with the length of a text, whatever it consists of.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(_find, "doc_id long, spans array<struct<kind:string,start:long,end:long,score:double>>")
