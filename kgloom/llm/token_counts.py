@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from kgloom.llm.words import slices, word_spans
 
 WORD_START = 0x20
+#: Fewer words than this are read one after another rather than letter by letter side by side.
+FEW_WORDS = 100
 
 
 class Automaton(NamedTuple):
@@ -79,12 +81,21 @@ def count_pieces(automaton: Automaton, content: np.ndarray, starts: np.ndarray,
     unknown = len(automaton.held) - 1
     state = np.full(len(order), automaton.next[0, WORD_START], np.int32)
     total = np.full(len(order), int(automaton.popped[0, WORD_START]), np.int64)
-    active = len(order)
-    for step in range(int(sizes[0]) if len(sizes) else 0):
-        active = int(np.searchsorted(-sizes[:active], -step, "left"))
+    step, active = 0, int(np.searchsorted(-sizes, 0, "left"))
+    while active >= FEW_WORDS:
         letter = content[at[:active] + step]
         total[:active] += automaton.popped[state[:active], letter]
         state[:active] = automaton.next[state[:active], letter]
+        step += 1
+        active = int(np.searchsorted(-sizes[:active], -step, "left"))
+    following, popped = memoryview(automaton.next.reshape(-1)), memoryview(automaton.popped.reshape(-1))
+    for word in range(active):
+        node, pieces = int(state[word]), 0
+        for letter in content[at[word] + step : at[word] + sizes[word]].tobytes():
+            pieces += popped[node << 8 | letter]
+            node = following[node << 8 | letter]
+        state[word] = node
+        total[word] += pieces
     out = np.empty(len(order), np.int64)
     out[order] = np.where(state == unknown, 1, total + automaton.held[state])
     return out
@@ -99,7 +110,8 @@ def count_tokens(docs: DataFrame, id_col: str, text_col: str, pieces: Iterable[b
     Words are parted by ASCII white space and matched as bytes after a space,
     so ``pieces`` that start with a space begin words.  A word with a part
     that no piece covers counts as one unknown token.  Null and empty texts
-    have neither words nor tokens.
+    have neither words nor tokens.  Very long words, such as texts without
+    spaces, take time in proportion to their length.
     """
     pieces = sorted(pieces)
     key = hash(tuple(pieces))
