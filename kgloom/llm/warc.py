@@ -232,6 +232,8 @@ def normalise_archives(records: DataFrame, folder: str) -> DataFrame:
     FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1])
     done = f"{folder.rstrip('/')}/archives"
     places = records.select("archive", "position", "refers_to")
+    # The rows are few and small beside the archives that they stand for, so Spark is told how many tasks to run.
+    places = places.repartition(places.select("archive").distinct().count() or 1, "archive")
     places.groupBy("archive").applyInArrow(_normalise(folder), ARCHIVES).write.parquet(done)
     return records.sparkSession.read.parquet(done)
 
@@ -284,7 +286,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     A revisit has no payload; size and digest are those of the record it
     refers to.
     """
-    return archives.select("archive", "index").repartition("archive").mapInArrow(_read_archives, READ)
+    return archives.select("archive", "index").repartition(archives.count() or 1).mapInArrow(_read_archives, READ)
 
 
 def archive_pages(pages: DataFrame, id_col: str, url_col: str, payload_col: str, **options) -> DataFrame:
