@@ -5,7 +5,9 @@ never against raw rows, through a 3-gram index: every value is cut into its
 overlapping 3-grams (1- and 2-grams for short terms), each term looks up only
 the values holding its *rarest* gram (an equi-join), and those candidates are
 verified with ``contains``.  The work is the total length of the values plus
-the postings of each term's rarest gram, not values times terms.
+the postings of each term's rarest gram, not values times terms.  The index
+holds numbers in place of values, and what it is joined with is as small as
+the terms, so it is seldom moved.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kgloom.session import stored
+
 GRAM = 3
 
 
@@ -33,40 +37,31 @@ def contains_pairs(values: DataFrame, value_col: str, terms: DataFrame, term_col
     return _gram_join(v, t).select(F.col("_v").alias(value_col), F.col("_t").alias(term_col))
 
 
-def _grams(text: str, n: int | F.Column) -> F.Column:
-    """All overlapping substrings of length ``n`` of ``text`` (none when shorter)."""
-    c = F.col(text)
-    size = n if isinstance(n, F.Column) else F.lit(n)
-    starts = F.sequence(F.lit(1), F.length(c) - size + F.lit(1))
-    return F.when(F.length(c) >= size, F.transform(starts, lambda s: F.substring(c, s, size))).otherwise(
-        F.array().cast("array<string>")
-    )
+def _grams(texts: DataFrame, text: str) -> DataFrame:
+    """``texts`` with a row for each of its runs of one to three characters: ``_g``, and its length ``_n``.
+
+    The text is split once, as cutting substrings out of it counts its characters from the start each time.
+    """
+    split = texts.where(F.col(text) != "").withColumn("_c", F.split(F.col(text), ""))
+    placed = split.select("*", F.posexplode("_c").alias("_at", "_x"))
+    after = [F.get("_c", F.col("_at") + k) for k in range(1, GRAM)]
+    runs = F.array("_x", *(F.concat("_x", *after[:k]) for k in range(1, GRAM)))
+    return placed.select("*", F.posexplode(runs).alias("_n", "_g")).where("_g is not null").withColumn("_n", F.col("_n") + 1)
 
 
 def _gram_join(v: DataFrame, t: DataFrame) -> DataFrame:
     """Candidates through each term's rarest gram, verified with ``contains``."""
+    # A value is a number here; should two values have the same one, both are verified.
+    v = stored(v.withColumn("_k", F.xxhash64("_v")), "searched-values")
     # Terms use grams of length min(3, length); empty terms match every value.
-    t = t.withColumn("_n", F.least(F.length("_tl"), F.lit(GRAM)))
-    empty = t.where(F.col("_n") == 0)
-    t = t.where(F.col("_n") > 0)
-    postings = (
-        v.select("_v", "_vl", F.explode(F.array(*[F.lit(n) for n in range(1, GRAM + 1)])).alias("_n"))
-        .select("_v", "_vl", "_n", F.explode(F.array_distinct(_grams("_vl", F.col("_n")))).alias("_g"))
-    )
-    freq = postings.groupBy("_n", "_g").agg(F.count(F.lit(1)).alias("_f"))
-    term_grams = t.select("_t", "_tl", "_n", F.explode(F.array_distinct(_grams("_tl", F.col("_n")))).alias("_g"))
-    rarest = (
-        term_grams.join(freq, ["_n", "_g"], "left")
-        .withColumn("_f", F.coalesce("_f", F.lit(0)))
-        .groupBy("_t", "_tl", "_n")
-        .agg(F.min(F.struct("_f", "_g")).alias("_m"))
-        .select("_t", "_tl", "_n", F.col("_m._g").alias("_g"), F.col("_m._f").alias("_f"))
-        .where(F.col("_f") > 0)
-    )
-    hits = (
-        rarest.join(postings, ["_n", "_g"])
-        .where(F.col("_vl").contains(F.col("_tl")))
-        .select("_v", "_t")
+    term_grams = _grams(t, "_tl").where(F.col("_n") == F.least(F.size("_c"), F.lit(GRAM))).select("_t", "_tl", "_g")
+    wanted = stored(term_grams.select("_g").distinct(), "wanted-grams")
+    postings = _grams(v, "_vl").select("_k", "_g")
+    freq = postings.join(wanted, "_g").groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))
+    rarest = term_grams.join(freq, "_g", "left").groupBy("_t", "_tl").agg(
+        F.min(F.struct(F.coalesce("_f", F.lit(0)).alias("_f"), "_g")).alias("_m")
     )
-    # The terms are distinct, so this side has one row at most.
-    return hits.unionByName(v.join(F.broadcast(empty), F.length("_tl") == 0).select("_v", "_t"))
+    rarest = stored(rarest.where("_m._f > 0").select("_t", "_tl", "_m._g"), "rarest-grams")
+    hits = postings.join(rarest, "_g").join(v, "_k").where(F.col("_vl").contains(F.col("_tl"))).select("_v", "_t").distinct()
+    # The terms are distinct, so the side of the empty one has one row at most.
+    return hits.unionByName(v.join(F.broadcast(t.where("_tl = ''")), F.length("_tl") == 0).select("_v", "_t"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every session of this library benefits from.  Adaptive
 # execution coalesces small shuffle partitions and splits skewed join
@@ -67,3 +67,10 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused location under the work folder for one run of a job."""
     base = work_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to the shared work folder: computed once, and of known size when Spark plans its joins."""
+    location = fresh_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
