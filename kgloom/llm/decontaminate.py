@@ -1,9 +1,12 @@
-"""Benchmark passages in documents, found by edit distance.
-
-An item of which ``n`` words may be edited is cut into ``n + 1`` pieces.  Each
-edit spoils one piece at most, so every copy holds one of them word for word,
-and looking the pieces up misses no copy.  Where the words around a piece are
-mostly the item's, exact edit distance decides.
+"""Benchmark passages in documents, by random walks that turn edit distance into Hamming distance.
+
+A walk reads words one after another; at each step a random bit of the word
+that it stands on says whether it stays there or moves on.  Walks over two texts
+with a few edits between them soon fall in step again after each edit, and then
+read the same words at the same steps.  So a few sampled steps of a walk make a
+key that a copy shares with its item: windows of the documents are looked up by
+their keys, over enough walks and samples to reach ``TARGET_RECALL``.  Exact edit
+distance decides about what is found.
 """
 
 from __future__ import annotations
@@ -20,21 +23,43 @@ from pyspark.sql import functions as F
 
 from kgloom.llm.words import mix, slices, text_buffer, word_hashes
 
-#: Edited copies of items of fewer words turn up by chance; these are looked for word for word.
-LEAST_WORDS = 8
 MOST_EDITED = 0.25
+#: Least share of copies found that have as many edits as they may; copies without edits are always found.
+TARGET_RECALL = 0.99
+#: Walks, the steps of each, and the samples taken from each.
+WALKS, STEPS, SAMPLES = 4, 12, 6
+#: Items of fewer words are sampled at two steps, longer ones at three.
+LONG_WORDS = 8
+#: Items of fewer words turn up by chance and condemn no document.
+TELLING_WORDS = 8
 #: Characters of scripts that put no spaces between words, and the least first byte that they have in UTF-8.
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 UNSPACED_BYTE = 0xE0
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 1 << 24
-#: Pairs of places, and words around them, that are compared at a time.
-PAIRS, AROUND = 1 << 18, 1 << 21
+#: Window starts, pairs of places, and words around them, that are looked at together.
+STARTS, PAIRS, AROUND = 1 << 15, 1 << 18, 1 << 21
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Pieces(NamedTuple):
-    """Pieces of one size, by hash: their items, and where they start in them."""
+class Sample(NamedTuple):
+    """A walk, and the steps at which it is sampled after its first word; walk 0 moves on at every step."""
+
+    walk: int
+    steps: tuple[int, ...]
+
+
+def _samples(later_steps: int) -> list[Sample]:
+    rng = np.random.default_rng(later_steps)
+    steps = lambda: tuple(sorted(rng.choice(np.arange(1, STEPS), later_steps, replace=False).tolist()))
+    return [Sample(walk, steps()) for walk in range(1, WALKS + 1) for _ in range(SAMPLES)]
+
+
+_SHORT, _LONG = _samples(1), _samples(2)
+
+
+class Keys(NamedTuple):
+    """Sorted keys of the items' windows, their items, and where the windows start in them."""
 
     keys: np.ndarray
     items: np.ndarray
@@ -43,12 +68,16 @@ class Pieces(NamedTuple):
 
 
 class Index(NamedTuple):
-    """The items' words one after another, where each item starts, its pieces by size, and which words it has."""
+    """The items' words one after another, where each item starts, and its windows.
+
+    ``openings`` marks the first words of windows, ``members`` the words of each item.
+    """
 
     ids: list[int]
     words: np.ndarray
     first: np.ndarray
-    pieces: dict[int, Pieces]
+    windows: dict[Sample, Keys]
+    openings: np.ndarray
     members: np.ndarray
 
 
@@ -69,7 +98,7 @@ def word_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def most_edits(lengths: np.ndarray) -> np.ndarray:
     """How many words of items of these lengths may be edited."""
-    return np.where(lengths >= LEAST_WORDS, MOST_EDITED * lengths, 0).astype(np.int64)
+    return np.floor(MOST_EDITED * lengths).astype(np.int64)
 
 
 def _marks(keys: np.ndarray) -> np.ndarray:
@@ -83,35 +112,57 @@ def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return marks[keys & np.uint64(len(marks) - 1)]
 
 
-def _runs(words: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the sizes, the hashes of all runs of so many words."""
-    rolled = words
-    for size in range(1, max(sizes, default=0) + 1):
-        if size > 1:
-            rolled = rolled[:-1] * _BASE + words[size - 1 :]
-        if size in sizes:
-            yield size, rolled
+def _walk(
+    words: np.ndarray, starts: np.ndarray, samples: Collection[Sample]
+) -> Iterator[tuple[Sample, np.ndarray, list[np.ndarray]]]:
+    """For each sample, the keys of the windows at ``starts``, and the places whose words are in them."""
+    words = np.concatenate((words, np.zeros(STEPS, np.uint64)))
+    random = mix(words + _BASE)
+    for walk in sorted({sample.walk for sample in samples}):
+        moves = random >> np.uint64((walk - 1) * STEPS) if walk else ~random | random
+        places = [starts]
+        for step in range(STEPS - 1):
+            at = places[-1]
+            places.append(at + ((moves[at] >> np.uint64(step)) & np.uint64(1)).view(np.int64))
+        for sample in samples:
+            if sample.walk == walk:
+                read = [starts, *(places[step] for step in sample.steps)]
+                keys = words[starts]
+                for at in read[1:]:
+                    keys = keys * _BASE + words[at]
+                yield sample, keys, read
 
 
 def _owned(words: np.ndarray, items: np.ndarray) -> np.ndarray:
     return mix(words + items.astype(np.uint64) * _BASE)
 
 
+def _samples_for(words: int) -> list[Sample]:
+    """The samples that find items of so many words; an item that may not be edited is read straight through."""
+    if not most_edits(np.array(words)):
+        return [Sample(0, tuple(range(1, words)))]
+    return _LONG if words >= LONG_WORDS else _SHORT
+
+
 def build_index(item_ids: list[int], texts: list[str]) -> Index:
     words, first = word_sequence(pa.array(texts, pa.string()))
     lengths = np.diff(first)
-    counts = np.where(lengths > 0, most_edits(lengths) + 1, 0)
-    items = np.repeat(np.arange(len(lengths)), counts)
-    nth = np.arange(len(items)) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts, ends = (k * lengths[items] // counts[items] for k in (nth, nth + 1))
-    sizes, pieces = ends - starts, {}
-    for size, hashes in _runs(words, set(sizes.tolist())):
-        which = np.flatnonzero(sizes == size)
-        keys = hashes[first[items[which]] + starts[which]]
-        order = np.argsort(keys, kind="stable")
-        which = which[order]
-        pieces[size] = Pieces(keys[order], items[which], starts[which], _marks(keys))
-    return Index(item_ids, words, first, pieces, _marks(_owned(words, np.repeat(np.arange(len(lengths)), lengths))))
+    items = np.repeat(np.arange(len(lengths)), lengths)
+    wanted: dict[tuple[Sample, ...], list[int]] = {}
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        wanted.setdefault(tuple(_samples_for(length)), []).append(length)
+    windows = {}
+    for samples, sizes in wanted.items():
+        starts = np.flatnonzero(np.isin(lengths[items], sizes))
+        for sample, keys, read in _walk(words, starts, samples):
+            # A word read twice says no more than once, and a window ends with its item.
+            good = read[-1] < first[items[starts] + 1]
+            for before, after in zip(read, read[1:]):
+                good &= before < after
+            order = np.flatnonzero(good)[np.argsort(keys[good], kind="stable")]
+            owners = items[starts[order]]
+            windows[sample] = Keys(keys[order], owners, starts[order] - first[owners], _marks(keys[order]))
+    return Index(item_ids, words, first, windows, _marks(words), _marks(_owned(words, items)))
 
 
 def _promising(
@@ -138,21 +189,31 @@ def _promising(
 
 def _candidates(index: Index, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Texts, items that may stand in them, and the word of the text at which the item would start without edits."""
-    for size, hashes in _runs(words, index.pieces):
-        pieces = index.pieces[size]
-        passed = np.flatnonzero(_marked(pieces.seen, hashes))
-        low = np.searchsorted(pieces.keys, hashes[passed], "left")
-        counts = np.searchsorted(pieces.keys, hashes[passed], "right") - low
-        ends = np.cumsum(counts)
-        for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
-            pairs = np.arange(start, min(start + PAIRS, int(ends[-1])))
-            which = np.searchsorted(ends, pairs, "right")
-            at = passed[which]
-            piece = low[which] + pairs - (ends - counts)[which]
-            docs, items = np.searchsorted(first, at, "right") - 1, pieces.items[piece]
-            begins = at - pieces.offsets[piece]
-            good = _promising(index, words, items, begins, first[docs], first[docs + 1])
-            yield from zip(docs[good].tolist(), items[good].tolist(), (begins - first[docs])[good].tolist())
+    lengths = np.diff(index.first)
+    # A text, an item and a place as one number; a copy without its beginning may start before its text.
+    before = int(lengths.max(initial=0))
+    shape = len(first), len(lengths), len(words) + before
+    met = [np.zeros(0, np.int64)]
+    for base in range(0, len(words), STARTS):
+        part = words[base : base + STARTS + STEPS]
+        starts = np.flatnonzero(_marked(index.openings, part[:STARTS]))
+        docs = np.searchsorted(first, base + starts, "right") - 1
+        for sample, keys, _ in _walk(part, starts, index.windows):
+            windows = index.windows[sample]
+            passed = np.flatnonzero(_marked(windows.seen, keys))
+            low = np.searchsorted(windows.keys, keys[passed], "left")
+            counts = np.searchsorted(windows.keys, keys[passed], "right") - low
+            ends = np.cumsum(counts)
+            for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+                pairs = np.arange(start, min(start + PAIRS, int(ends[-1])))
+                which = np.searchsorted(ends, pairs, "right")
+                window = low[which] + pairs - (ends - counts)[which]
+                begins = base + starts[passed[which]] - windows.offsets[window] + before
+                met.append(np.unique(np.ravel_multi_index((docs[passed[which]], windows.items[window], begins), shape)))
+    docs, items, begins = np.unravel_index(np.unique(np.concatenate(met)), shape)
+    begins = begins - before
+    good = _promising(index, words, items, begins, first[docs], first[docs + 1])
+    yield from zip(docs[good].tolist(), items[good].tolist(), (begins - first[docs])[good].tolist())
 
 
 def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -176,8 +237,8 @@ def _confirm(words: np.ndarray, item_id: int, item: np.ndarray, start: int) -> H
         return None
     low, high = max(0, start - most), min(len(words), start + len(item) + most)
     window = words[low:high]
-    there = set(window.tolist())
-    if sum(word in there for word in item.tolist()) < len(item) - most:
+    there = np.sort(window)
+    if not len(there) or (there[np.searchsorted(there[:-1], item)] == item).sum() < len(item) - most:
         return None
     edits, end = edit_distance(item, window)
     if edits > most:
@@ -190,13 +251,10 @@ def find_items(index: Index, texts: pa.Array) -> list[list[Hit]]:
     """For each text, the items that stand in it, each at its closest place."""
     words, first = word_sequence(texts)
     found: list[dict[int, Hit]] = [{} for _ in range(len(texts))]
-    tried = set()
-    for place in _candidates(index, words, first):
-        doc, which, start = place
+    for doc, which, start in _candidates(index, words, first):
         best = found[doc].get(which)
-        if place in tried or best and best.edits == 0:
+        if best and best.edits == 0:
             continue
-        tried.add(place)
         item = index.words[index.first[which] : index.first[which + 1]]
         hit = _confirm(words[first[doc] : first[doc + 1]], index.ids[which], item, start)
         if hit and (best is None or (hit.edits, hit.start_word) < (best.edits, best.start_word)):
@@ -204,13 +262,15 @@ def find_items(index: Index, texts: pa.Array) -> list[list[Hit]]:
     return [sorted(hits.values()) for hits in found]
 
 
-def _indexes(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Index]:
-    """Indexes of blocks of the benchmark, each small enough to send to every task."""
+def _indexes(benchmark: DataFrame, id_col: str, text_col: str, least_words: int = 1) -> Iterator[Index]:
+    """Indexes of blocks of the benchmark's items of enough words, each small enough to send to every task."""
     rows = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.where("text is not null")
     blocks = math.ceil((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS)
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
+        _, first = word_sequence(pa.array([r.text for r in part], pa.string()))
+        part = [r for r, words in zip(part, np.diff(first)) if words >= least_words]
         yield build_index([-1 if r.id is None else r.id for r in part], [r.text for r in part])
 
 
@@ -227,10 +287,12 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``(doc_id, item_id, start_word, end_word, edits)`` for each benchmark item in each document that holds it.
 
-    A quarter of an item's words may be changed, left out or added; items of
-    fewer than eight words must stand there word for word.  Case and white
-    space don't count.  In scripts without spaces between words, such as
-    Chinese, each character counts as a word.  Null texts hold nothing; an item without an id has id -1.
+    A quarter of an item's words may be changed, left out or added, so items of
+    fewer than four words must stand there word for word.  Unedited copies are
+    always found, others with a probability of ``TARGET_RECALL`` or more.  Case
+    and white space don't count.  In scripts without spaces between words, such
+    as Chinese, each character counts as a word.  Null texts hold nothing; an
+    item without an id has id -1.
     """
     names = ["doc_id", *Hit._fields]
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -250,16 +312,24 @@ def find_benchmark_items(
 
 
 def drop_contaminated(
-    docs: DataFrame, text_col: str, benchmark: DataFrame, item_col: str, item_text_col: str
+    docs: DataFrame,
+    text_col: str,
+    benchmark: DataFrame,
+    item_col: str,
+    item_text_col: str,
+    least_words: int = TELLING_WORDS,
 ) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; see ``find_benchmark_items``."""
+    """``docs`` without the rows that hold a benchmark item of ``least_words`` or more; see ``find_benchmark_items``.
+
+    Shorter items, such as a bare "Yes", stand in many texts that never saw the benchmark.
+    """
 
     def answer(part: pa.RecordBatch, index: Index) -> pa.RecordBatch:
         clean = pa.array([not hits for hits in find_items(index, part.column("text"))], pa.bool_())
         return pa.RecordBatch.from_struct_array(pc.filter(part.column("row"), clean))
 
     rows = docs
-    for index in _indexes(benchmark, item_col, item_text_col):
+    for index in _indexes(benchmark, item_col, item_text_col, least_words):
         packed = rows.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
         rows = packed.mapInArrow(_searching(index, answer), docs.schema)
     return rows
