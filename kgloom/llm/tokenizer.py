@@ -51,7 +51,7 @@ class Encoder(dict):
             "words", pat_str=PATTERN, mergeable_ranks=vocabulary(source), special_tokens={}
         )
         self._whole = Tokenizer.from_str(source)
-        self._whole.encode_special_tokens = True
+        self._added = [token.content for token in self._whole.get_added_tokens_decoder().values()]
 
     def _encode(self, text: str) -> bytes:
         # The rank encoder takes quadratic time over one long word.
@@ -70,6 +70,9 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        """The ids of a text; a special token that stands in it, such as ``<|endoftext|>``, is read as that token."""
+        if any(token in text for token in self._added):
+            return array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
         first, *words = text.split(" ")
         if words and (not first or first[-1].isspace()):
             return self._encode(text)

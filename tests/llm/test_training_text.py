@@ -28,7 +28,6 @@ def source():
 
 def test_token_ids_match_the_tokenizer(source, prose):
     whole = Tokenizer.from_str(source)
-    whole.encode_special_tokens = True
     encode = tokenizer.Encoder(source).encode
     rng = random.Random(0)
     bits = [" ", "\n", "  ", "a", "Öl", "12", "'s", "!?", "the"]
