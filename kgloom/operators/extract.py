@@ -103,24 +103,6 @@ def preferred_labels(graph: DataFrame, vocab: Vocabulary, langs: tuple[str, ...]
     return best.select("s", F.col("m.label").alias("label"), F.col("m.lang").alias("lang"))
 
 
-def smallest_labels(graph: DataFrame, vocab: Vocabulary, lang: str) -> DataFrame:
-    """``(s, label)``: the smallest label text in one language."""
-    return labels(graph, vocab, lang).groupBy("s").agg(F.min("label").alias("label"))
-
-
-def _labelled_objects(
-    graph: DataFrame, vocab: Vocabulary, code: str, names: DataFrame, fallback: bool
-) -> DataFrame:
-    """``(s, value)``: objects of a property shown by their label (or last segment when ``fallback``)."""
-    objs = prop_slice(graph, vocab, code)
-    if fallback:
-        named = objs.join(names.withColumnRenamed("s", "o"), "o", "left").select(
-            "s", F.when(F.col("label").isNotNull(), F.col("label")).otherwise(last_segment("o")).alias("value")
-        )
-        return named.where(F.col("value").isNotNull())
-    return objs.join(names.withColumnRenamed("s", "o"), "o").select("s", F.col("label").alias("value"))
-
-
 def _gather(base: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
     """Join per-subject value sets to ``base`` (one row per ``s``) as arrays."""
     out = base
@@ -181,54 +163,91 @@ def labels_with_fallback(
     return out.select("s", F.coalesce("label", last_segment("s")).alias("label"), "lang")
 
 
-def extract_bands(graph: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Raw band rows: bands with genre, country and inception, optional English members and awards.
+def _described(
+    graph: DataFrame, vocab: Vocabulary, classes: tuple[str, ...], properties: dict[str, str]
+) -> DataFrame:
+    """Instances of the classes: ``s``, the classes as ``type``, and the objects of each property as an array.
 
-    Columns: ``id, name, genre, country, start_year, member, award``.
+    One pass over the statements, grouped by subject once.  ``properties``
+    gives the predicate of each column.
     """
-    bands = class_members(graph, vocab, (BAND_CLASS,)).select("s").distinct()
-    for code in (GENRE, COUNTRY, INCEPTION):
-        bands = bands.join(prop_slice(graph, vocab, code).select("s"), "s", "left_semi")
-    pref = preferred_labels(graph, vocab, BAND_LANGS).select("s", "label")
-    en = smallest_labels(graph, vocab, "en")
-    name = bands.join(pref, "s", "left").select(
-        "s", F.coalesce("label", last_segment("s")).alias("value")
+    is_class = (F.col("p") == vocab.p(INSTANCE_OF)) & F.col("o").isin(*map(vocab.q, classes))
+    wanted = is_class | F.col("p").isin(*properties.values())
+    return (
+        graph.where(wanted & F.col("o").isNotNull() & F.col("s").isNotNull())
+        .groupBy("s")
+        .agg(
+            F.collect_set(F.when(is_class, F.col("o"))).alias("type"),
+            *[F.collect_set(F.when(F.col("p") == iri, F.col("o"))).alias(c) for c, iri in properties.items()],
+        )
+        .where(F.size("type") > 0)
     )
-    years = prop_slice(graph, vocab, INCEPTION).select("s", inception_year("o").alias("value"))
-    parts = {
-        "name": name,
-        "genre": _labelled_objects(graph, vocab, GENRE, pref, True),
-        "country": _labelled_objects(graph, vocab, COUNTRY, pref, True),
-        "member": _labelled_objects(graph, vocab, MEMBER, en, False),
-        "award": _labelled_objects(graph, vocab, AWARD, en, False),
-    }
-    gathered = _gather(bands, parts)
-    # A year that does not parse is still a value of the band: keep it as NULL.
-    yr = years.groupBy("s").agg(
-        F.collect_set("value").alias("start_year"), F.max(F.col("value").isNull().cast("int")).alias("_null_year")
+
+
+def _label_sets(graph: DataFrame, vocab: Vocabulary, langs: tuple[str, ...]) -> DataFrame:
+    """``(labelled, preferred, english)``: the label in the first of ``langs`` there is, and all English ones."""
+    order = F.array_position(F.array(*map(F.lit, langs)), F.col("lang"))
+    return (
+        graph.where((F.col("p") == vocab.label) & F.col("lang").isin("en", *langs) & F.col("o").isNotNull())
+        .groupBy(F.col("s").alias("labelled"))
+        .agg(
+            F.min(F.when(order > 0, F.struct(order.alias("at"), F.col("o").alias("label")))).alias("first"),
+            F.collect_set(F.when(F.col("lang") == "en", F.col("o"))).alias("english"),
+        )
+        .select("labelled", F.col("first.label").alias("preferred"), "english")
     )
-    yr = yr.select(
-        "s",
-        F.when(F.col("_null_year") == 1, F.concat("start_year", F.array(F.lit(None).cast("int")))).otherwise(
-            F.col("start_year")
-        ).alias("start_year"),
+
+
+def _with_texts(entities: DataFrame, names: DataFrame, shown: dict[str, Column]) -> DataFrame:
+    """``s`` with an array of texts per column of ``shown``, which says how an object ``o`` is shown.
+
+    All objects of all columns, and the subject itself as ``name``, meet the labels in one join.
+    """
+
+    def objects(column: str) -> Column:
+        there = F.array("s") if column == "name" else F.col(column)
+        return F.transform(there, lambda o: F.struct(F.lit(column).alias("c"), o.alias("o")))
+
+    found = entities.select("s", F.explode(F.concat(*map(objects, shown))).alias("x")).select("s", "x.c", "x.o")
+    found = found.join(names, found["o"] == names["labelled"], "left")
+    return found.groupBy("s").agg(
+        *[F.array_distinct(F.flatten(F.collect_set(F.when(F.col("c") == c, v)))).alias(c) for c, v in shown.items()]
     )
-    gathered = gathered.join(yr, "s", "left")
-    cols = ["name", "genre", "country", "start_year", "member", "award"]
-    return _explode_all(gathered, cols, ["s"]).withColumnRenamed("s", "id").distinct()
 
 
-def _artworks_base(graph: DataFrame, vocab: Vocabulary) -> DataFrame:
-    return class_members(graph, vocab, ARTWORK_CLASSES)
+def _preferred() -> Column:
+    """An object's preferred label, else the end of its IRI."""
+    return F.array(F.coalesce("preferred", last_segment("o")))
+
+
+BAND_PROPERTIES = {"genre": GENRE, "country": COUNTRY, "start_year": INCEPTION, "member": MEMBER, "award": AWARD}
 
 
-ART_OPTIONAL = [
-    ("creator", CREATOR),
-    ("movement", MOVEMENT),
-    ("country", COUNTRY),
-    ("material", MATERIAL),
-    ("location", LOCATION),
-]
+def extract_bands(graph: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Raw band rows: bands with genre, country and inception, optional English members and awards.
+
+    A year that can't be read is still a value of the band, NULL.
+    Columns: ``id, name, genre, country, start_year, member, award``.
+    """
+    bands = _described(graph, vocab, (BAND_CLASS,), {c: vocab.p(code) for c, code in BAND_PROPERTIES.items()})
+    for required in ("genre", "country", "start_year"):
+        bands = bands.where(F.size(required) > 0)
+    english = F.when(F.size("english") > 0, F.array(F.array_min("english")))
+    shown = {"name": _preferred(), "genre": _preferred(), "country": _preferred(), "member": english, "award": english}
+    texts = _with_texts(bands, _label_sets(graph, vocab, BAND_LANGS), shown | {"start_year": F.array("o")})
+    texts = texts.withColumn("start_year", F.array_distinct(F.transform("start_year", inception_year)))
+    cols = ["name", "genre", "country", "start_year", "member", "award"]
+    return _explode_all(texts, cols, ["s"]).withColumnRenamed("s", "id").distinct()
+
+
+ART_PROPERTIES = {
+    "creator": CREATOR,
+    "movement": MOVEMENT,
+    "country": COUNTRY,
+    "date": INCEPTION,
+    "material": MATERIAL,
+    "location": LOCATION,
+}
 ART_COLUMNS = ["name", "type", "creator", "movement", "country", "date", "material", "location"]
 
 
@@ -237,17 +256,11 @@ def extract_artworks(graph: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -
 
     Columns: ``id, name, type, creator, movement, country, date, material, location``.
     """
-    members = _artworks_base(graph, vocab)
-    en = labels(graph, vocab, "en").select("s", "label")
-    names = members.select("s").distinct().join(en, "s").select("s", F.col("label").alias("value"))
-    types = members.join(en.withColumnRenamed("s", "cls"), "cls").select("s", F.col("label").alias("value"))
-    base = names.select("s").distinct().join(types.select("s").distinct(), "s")
-    parts = {"name": names, "type": types}
-    for col, code in ART_OPTIONAL:
-        parts[col] = _labelled_objects(graph, vocab, code, en, False)
-    parts["date"] = prop_slice(graph, vocab, INCEPTION).select("s", F.col("o").alias("value"))
-    gathered = _gather(base, parts)
-    return _explode_all(gathered, ART_COLUMNS, ["s"]).withColumnRenamed("s", "id").distinct()
+    works = _described(graph, vocab, ARTWORK_CLASSES, {c: vocab.p(code) for c, code in ART_PROPERTIES.items()})
+    shown = dict.fromkeys(ART_COLUMNS, F.col("english")) | {"date": F.array("o")}
+    texts = _with_texts(works, _label_sets(graph, vocab, ("en",)), shown)
+    texts = texts.where((F.size("name") > 0) & (F.size("type") > 0))
+    return _explode_all(texts, ART_COLUMNS, ["s"]).withColumnRenamed("s", "id").distinct()
 
 
 def extract_popular_artworks(
@@ -258,21 +271,13 @@ def extract_popular_artworks(
     Labels fall back through English, Romanian and French, then the bare id.
     Columns as :func:`extract_artworks`.
     """
-    members = _artworks_base(graph, vocab)
-    popular = graph.where((F.col("p") == vocab.sitelinks) & (F.col("o").try_cast("int") > above)).select("s")
-    creators = prop_slice(graph, vocab, CREATOR).select("s")
-    base = members.select("s").distinct().join(popular, "s", "left_semi").join(creators, "s", "left_semi")
-    pref = preferred_labels(graph, vocab, ART_LANGS).select("s", "label")
-    name = base.join(pref, "s", "left").select("s", F.coalesce("label", last_segment("s")).alias("value"))
-    types = members.join(pref.withColumnRenamed("s", "cls"), "cls", "left").select(
-        "s", F.coalesce("label", last_segment("cls")).alias("value")
+    properties = {c: vocab.p(code) for c, code in ART_PROPERTIES.items()} | {"sitelinks": vocab.sitelinks}
+    works = _described(graph, vocab, ARTWORK_CLASSES, properties).where(
+        (F.size("creator") > 0) & F.exists("sitelinks", lambda n: n.try_cast("int") > above)
     )
-    parts = {"name": name, "type": types}
-    for col, code in ART_OPTIONAL:
-        parts[col] = _labelled_objects(graph, vocab, code, pref, True)
-    parts["date"] = prop_slice(graph, vocab, INCEPTION).select("s", F.col("o").alias("value"))
-    gathered = _gather(base, parts)
-    return _explode_all(gathered, ART_COLUMNS, ["s"]).withColumnRenamed("s", "id").distinct()
+    shown = {c: _preferred() for c in ART_COLUMNS} | {"date": F.array("o")}
+    texts = _with_texts(works, _label_sets(graph, vocab, ART_LANGS), shown)
+    return _explode_all(texts, ART_COLUMNS, ["s"]).withColumnRenamed("s", "id").distinct()
 
 
 def bands_by_genre_term(

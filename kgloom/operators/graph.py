@@ -42,18 +42,32 @@ def node_occurrences(catalog: DataFrame) -> DataFrame:
     )
 
 
-def graph_nodes(catalog: DataFrame) -> DataFrame:
-    """Distinct nodes with ``seq`` by first appearance and the ``first_ord`` row.
+def node_labels(catalog: DataFrame) -> DataFrame:
+    """Distinct nodes in no order: ``kind, label``."""
+    return node_occurrences(catalog).select("kind", "label").distinct()
 
-    Columns: ``kind, label, seq, first_ord``.
-    """
-    first = (
+
+def _first_seen(catalog: DataFrame) -> DataFrame:
+    return (
         node_occurrences(catalog)
         .groupBy("kind", "label")
         .agg(F.min(F.struct("ord", "pos")).alias("f"))
         .select("kind", "label", F.col("f.ord").alias("first_ord"), F.col("f.pos").alias("pos"))
     )
-    return dense_sequence(first, ["first_ord", "pos"]).select("kind", "label", "seq", "first_ord")
+
+
+def graph_nodes(catalog: DataFrame) -> DataFrame:
+    """Distinct nodes with ``seq`` by first appearance and the ``first_ord`` row.
+
+    Columns: ``kind, label, seq, first_ord``.
+    """
+    return dense_sequence(_first_seen(catalog), ["first_ord", "pos"]).select("kind", "label", "seq", "first_ord")
+
+
+def first_nodes(catalog: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of :func:`graph_nodes`, without numbering the others."""
+    first = top_k(_first_seen(catalog), [F.col("first_ord"), F.col("pos")], n)
+    return first.select("kind", "label", F.col("rank").cast("long").alias("seq"), "first_ord")
 
 
 def graph_edges(catalog: DataFrame) -> DataFrame:

@@ -112,17 +112,16 @@ def artworks_by_movement(art_rows: DataFrame, movement: str, k: int = 100, year_
 
     date = F.col("date")
     valid_date = F.when(date.isNotNull() & (date != "") & (date != "N/A"), clean_text(date))
+    members = art_rows.where(is_valid_id("id") & (clean_text("movement") == movement)).select("id").distinct()
     vals = (
-        art_rows.where(is_valid_id("id"))
+        art_rows.join(members, "id", "left_semi")
         .groupBy("id")
         .agg(
             F.collect_set(clean_text("name")).alias("names"),
             F.collect_set(clean_text("creator")).alias("creators"),
-            F.collect_set(clean_text("movement")).alias("movements"),
             F.collect_set(valid_date).alias("dates"),
             F.collect_set(clean_text("country")).alias("countries"),
         )
-        .where(F.array_contains("movements", movement))
     )
     rows = (
         vals.select("id", "creators", "dates", "countries", F.explode("names").alias("name"))

@@ -140,11 +140,12 @@ def top_list_bands(
     """
     plural = f"{list_col}s"
     valid = _holding(band_rows.where(is_valid_id("id")), _band_facets(band_rows), genre, country, founded)
-    lists = valid.groupBy("id").agg(F.sort_array(F.collect_set(list_col)).alias(plural))
-    lists = lists.withColumn(f"{plural}_count", F.size(plural))
-    best = top_k(lists, [F.col(f"{plural}_count").desc(), F.col("id")], k)
-    first = first_per_key(valid.select("id", "ord", "name", "genre", "country"), "id")
-    out = best.join(first, "id")
+    counts = valid.groupBy("id").agg(F.count_distinct(list_col).alias(f"{plural}_count"))
+    best = F.broadcast(top_k(counts, [F.col(f"{plural}_count").desc(), F.col("id")], k))  # k rows
+    chosen = valid.join(best.select("id"), "id", "left_semi")
+    lists = chosen.groupBy("id").agg(F.sort_array(F.collect_set(list_col)).alias(plural))
+    first = first_per_key(chosen.select("id", "ord", "name", "genre", "country"), "id")
+    out = lists.join(first, "id").join(best, "id")
     return out.select(
         F.col("rank").cast("int"),
         "id",

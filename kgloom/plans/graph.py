@@ -32,13 +32,13 @@ def graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 def graph_head(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 100 nodes and how many of their edges stay inside that head."""
     cat = _catalog(spark, base_dir)
-    return gr.graph_head(gr.graph_nodes(cat), gr.graph_edges(cat), 100)
+    return gr.graph_head(gr.first_nodes(cat, 100), gr.graph_edges(cat), 100)
 
 
 def graph_by_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     """The artist-and-movement subgraph with node degrees."""
     cat = _catalog(spark, base_dir)
-    return gr.graph_by_kind(gr.graph_nodes(cat), gr.graph_edges(cat), ["artist", "movement"])
+    return gr.graph_by_kind(gr.node_labels(cat), gr.graph_edges(cat), ["artist", "movement"])
 
 
 def find_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,13 +50,13 @@ def find_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 def node_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hop neighbours of every node and their count."""
     cat = _catalog(spark, base_dir)
-    return gr.node_neighbours(gr.graph_nodes(cat), gr.graph_edges(cat))
+    return gr.node_neighbours(gr.node_labels(cat), gr.graph_edges(cat))
 
 
 def node_artworks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per node, the artworks carrying its label: total, first ten names, remainder."""
     cat = _catalog(spark, base_dir)
-    return gr.node_artworks(gr.graph_nodes(cat), cat, 10)
+    return gr.node_artworks(gr.node_labels(cat), cat, 10)
 
 
 def influence_graph(spark: SparkSession, base_dir: str) -> DataFrame:
