@@ -9,6 +9,7 @@ import json
 import os
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
@@ -212,6 +213,31 @@ def test_a_search_of_all_clusters_is_exact(spark, tmp_path, monkeypatch):
     assert search.search_index(nothing, queries, 4).count() == 0
 
 
+def test_exact_search_of_many_blocks_in_many_partitions(spark):
+    from kgloom.operators.vectors import cosine_top_k
+
+    # Made-up vectors: many of them equal, some without a direction.
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-2, 3, (3_000, 3)).astype(float)
+    rows = [(k, f"e{k}", v) for k, v in enumerate(vectors.tolist())]
+    items = spark.createDataFrame(rows, "vec_id long, entity_id string, vector array<float>")
+    queries = items.where("vec_id % 50 = 0")
+    norms = np.linalg.norm(vectors, axis=1)
+    want = []
+    for query in range(0, 3_000, 50):
+        if norms[query]:
+            scores = np.round(vectors @ vectors[query] / np.maximum(norms, 1e-9) / norms[query], 9)
+            ranked = np.argsort(np.where(norms > 0, -scores, 2), kind="stable")[:7].tolist()
+            want += [(query, rank, k, f"e{k}") for rank, k in enumerate(ranked, 1)]
+    # Small partitions stay apart, as those of large tables do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = cosine_top_k(items, queries, 7, 700, 25).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.query_id, r.rank, r.vec_id, r.entity_id) for r in got) == want
+
+
 def test_approximate_distinct_counts_within_bound(spark, sf001):
     rows = read_table(spark, sf001, "band_rows")
     approx = {(r.facet, r.value): r.bands for r in approx_faceted_counts(rows).where(F.col("facet") == "genre").collect()}
