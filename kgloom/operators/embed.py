@@ -7,17 +7,26 @@ to unit length.  Needing no model files, it compares texts by what they share.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgloom.functions.text import is_valid_id
 from kgloom.operators.ranking import top_k
 from kgloom.operators.solutions import band_values
+from kgloom.operators.vectors import best_products, in_blocks
+from kgloom.session import stored
 
 #: How much more a word of a genre or country label weighs than another of equal rarity.
 LABEL_BOOST = 4.0
-#: Words in more than this share of the texts are scored once for all questions that name the same ones.
+#: Words in more than this share of the texts are marked as common.
 COMMON_SHARE = 0.3
+#: Bands, and sets of asked words, that are compared in one task, and the words that it looks at together.
+BLOCK_ROWS, WORDS = 20_000, 512
 
 
 def words_of(text: Column) -> Column:
@@ -60,57 +69,85 @@ def embed_words(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
     return known.join(norms, key).select(key, "word", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
+def _matrix(words: pa.ChunkedArray, wanted: pa.Array) -> np.ndarray:
+    """A row per list of words that marks which of the ``wanted`` are in it."""
+    found = pc.index_in(pc.list_flatten(words), value_set=wanted)
+    there = pc.is_valid(found)
+    marked = np.zeros((len(words), len(wanted)))
+    rows = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy())
+    marked[rows[there.to_numpy()], found.filter(there).to_numpy()] = 1
+    return marked
+
+
+def _closest_of_block(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The ``k`` bands of a block closest to each set of asked words."""
+
+    def best(bands: pa.Table, asked: pa.Table) -> pa.Table:
+        bands = bands.take(pc.sort_indices(bands["id"]))
+        words = pa.table({"word": pc.list_flatten(asked["words"]), "weight": pc.list_flatten(asked["weights"])})
+        words = words.group_by("word").aggregate([("weight", "min")])
+        norms, asked_norms = bands["norm"].to_numpy(), asked["norm"].to_numpy()
+
+        def cosines(part: slice) -> np.ndarray:
+            these = asked["words"].slice(part.start, part.stop - part.start)
+            total = np.zeros((len(these), len(norms)))
+            for start in range(0, len(words), WORDS):
+                some = words.slice(start, WORDS)
+                wanted = some["word"].combine_chunks()
+                total += (_matrix(these, wanted) * some["weight_min"].to_numpy() ** 2) @ _matrix(bands["held"], wanted).T
+            return total / norms / asked_norms[part, None]
+
+        of, at, found = best_products(cosines, len(asked), len(bands), k, 1e-9)
+        columns = [asked["asked"].take(pa.array(of)), bands["id"].take(pa.array(at)), pa.chunked_array([found])]
+        return pa.table(columns, names=["asked", "id", "score"])
+
+    return best
+
+
+def shortest_vectors(bands: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """``id, norm, held``: for each set of asked words, ``held``, the ``k`` bands with the shortest vectors that hold it.
+
+    ``weights`` has ``word, weight, wanted``; ``wanted`` repeats the word if it is asked for.
+    """
+    words = bands.select("id", F.explode(words_of(F.col("text"))).alias("word")).join(weights, "word")
+    held = words.groupBy("id").agg(
+        F.round(F.sqrt(F.sum(F.col("weight") * F.col("weight"))), 9).alias("norm"),
+        F.array_sort(F.collect_set("wanted")).alias("held"),
+    )
+    return top_k(held.where(F.size("held") > 0), ["norm", "id"], k, per=["held"]).drop("rank")
+
+
 def closest_bands(questions: DataFrame, bands: DataFrame, k: int = 10) -> DataFrame:
     """``question_id, rank, id, name, score``: the ``k`` bands with the most similar text for each question.
 
     Scores are cosines over all known words of a question; each distinct set
-    of words is answered once.  Questions name few different sets of common
-    words, so the bands' products with those are summed per set.  Beyond the
-    bands that share a rarer word with a question, only the ``k`` best of its
-    set of common words can be among its answers.  Bands that share no word
-    score 0 and fill up short lists by id.  Questions that share no word with
-    any band have no rows.
+    of words is answered once.  Of the bands that hold the same ones of all
+    asked words, those with the shortest vectors are closest to any question,
+    so only the first ``k`` of them are compared, in blocks.  Bands that share
+    no word score 0 and fill up short lists by id.  Questions that share no
+    word with any band have no rows.
     """
-    weights = word_weights(bands).checkpoint()
-    vectors = embed_words(bands.select("id", words_of(F.col("text")).alias("words")), "id", weights)
-    vectors = vectors.withColumnRenamed("weight", "held").checkpoint()
-    asked = (
-        questions.select("question_id", F.explode(words_of(F.col("text"))).alias("word"))
-        .join(weights, "word")
-        .groupBy("question_id")
-        .agg(
-            F.array_sort(F.collect_set("word")).alias("words"),
-            F.array_sort(F.collect_set(F.when(F.col("common"), F.col("word")))).alias("shared"),
-        )
-        .withColumn("asked", F.concat_ws(" ", "words"))
-        .checkpoint()
-    )
-    sets = asked.select("asked", "words", "shared").distinct()
-    wanted = sets.select("asked", "shared", F.explode("words").alias("word")).join(weights, "word")
-    norms = wanted.groupBy("asked", "shared").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    products = F.sum(F.col("weight") * F.col("held"))
-    rare = wanted.where("not common").join(vectors, "word").groupBy("asked", "id").agg(products.alias("rare"))
-    common = (
-        sets.select("shared").distinct()
-        .select("shared", F.explode("shared").alias("word"))
-        .join(weights, "word")
-        .join(vectors, "word")
-        .groupBy("shared", "id")
-        .agg(F.round(products, 12).alias("common"))
-        .checkpoint()
-    )
-    leading = top_k(common, [F.col("common").desc(), F.col("id")], k, per=["shared"])
-    score = lambda total: (total / F.col("norm")).alias("score")
-    scores = (
-        rare.join(norms, "asked")
-        .join(common, ["shared", "id"], "left")
-        .select("asked", "id", score(F.col("rare") + F.coalesce("common", F.lit(0.0))))
-        .unionByName(norms.join(leading, "shared").select("asked", "id", score(F.col("common"))))
+    weights = stored(word_weights(bands).select("word", "weight"), "word-weights")
+    asked = questions.select("question_id", F.explode(words_of(F.col("text"))).alias("word")).join(weights, "word")
+    asked = asked.groupBy("question_id").agg(F.array_sort(F.collect_set(F.struct("word", "weight"))).alias("known"))
+    asked = stored(asked.withColumn("asked", F.concat_ws(" ", "known.word")), "asked-words")
+    sets = asked.select(
+        "asked", F.col("known.word").alias("words"), F.col("known.weight").alias("weights"),
+        F.sqrt(F.aggregate("known.weight", F.lit(0.0), lambda total, w: total + w * w)).alias("norm"),
+    ).dropDuplicates(["asked"])
+
+    wanted = asked.select(F.explode("known.word").alias("word")).distinct().withColumn("wanted", F.col("word"))
+    marked = stored(weights.join(wanted, "word", "left"), "marked-words")
+    nearest = stored(shortest_vectors(bands, stored(weights.join(wanted, "word", "left"), "marked-words"), k), "nearest-bands")
+    blocks = lambda df, rows: df.count() // rows + 1
+    near, sets_met = in_blocks(nearest, sets, blocks(nearest, BLOCK_ROWS), blocks(sets, BLOCK_ROWS), "id", "asked")
+    scores = near.groupBy("ib", "qb").cogroup(sets_met.groupBy("ib", "qb")).applyInArrow(
+        _closest_of_block(k), "asked string, id string, score double"
     )
+
     first_ids = [r.id for r in bands.select("id").orderBy("id").limit(k).collect()]
     fillers = sets.select("asked", F.explode(F.array(*map(F.lit, first_ids)).cast("array<string>")).alias("id"))
     every = scores.unionByName(fillers.withColumn("score", F.lit(0.0)))
-    # Equal texts must tie exactly, whatever order their products were added in.
     scored = every.groupBy("asked", "id").agg(F.round(F.max("score"), 9).alias("score"))
     best = top_k(scored, [F.col("score").desc(), F.col("id")], k, per=["asked"])
     return (

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kgloom.operators import embed
 from kgloom.plans import catalog, vectors
@@ -97,6 +98,17 @@ def test_common_words_count_in_questions(spark):
     assert sorted((r.question_id, r.rank, r.id) for r in got) == want
 
 
+def test_bands_with_the_same_asked_words_are_compared_once(spark):
+    rows = [(n, f"b{n:03}", f"Band {n}", "rock" if n % 2 else "jazz", "Spain", None, None, None) for n in range(120)]
+    texts = spark.createDataFrame([], "text_id long, band_id string, description string")
+    described = embed.band_descriptions(bands(spark, rows), texts)
+    asked = F.when(F.col("word").isin("rock", "jazz"), F.col("word")).alias("wanted")
+    found = embed.shortest_vectors(described, embed.word_weights(described).select("word", "weight", asked), 4)
+    assert sorted((r.held, r.id) for r in found.collect()) == [
+        ([label], f"b{n:03}") for label, first in (("jazz", 0), ("rock", 1)) for n in range(first, first + 8, 2)
+    ]
+
+
 def test_substring_matching_matches_python(spark):
     import random
 
