@@ -63,10 +63,12 @@ def word_weights(bands: DataFrame) -> DataFrame:
 
 
 def embed_words(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
-    """``key, word, weight``: the coordinates of each text's unit vector; words without a weight don't count."""
+    """``key, words, weights``: each text's unit vector, its words in order; words without a weight don't count."""
     known = texts.select(key, F.explode("words").alias("word")).join(weights.select("word", "weight"), "word")
-    norms = known.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    return known.join(norms, key).select(key, "word", (F.col("weight") / F.col("norm")).alias("weight"))
+    held = known.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("word", "weight"))).alias("held"))
+    norm = F.sqrt(F.aggregate("held.weight", F.lit(0.0), lambda total, w: total + w * w))
+    held = held.withColumn("norm", norm)
+    return held.select(key, F.col("held.word").alias("words"), F.transform("held.weight", lambda w: w / F.col("norm")).alias("weights"))
 
 
 def _matrix(words: pa.ChunkedArray, wanted: pa.Array) -> np.ndarray:

@@ -109,6 +109,13 @@ def test_bands_with_the_same_asked_words_are_compared_once(spark):
     ]
 
 
+def test_embeddings_are_one_unit_vector_per_text(spark):
+    texts = spark.createDataFrame([(1, ["b", "a", "x"]), (2, ["b"]), (3, ["x"])], "id long, words array<string>")
+    weights = spark.createDataFrame([("a", 3.0), ("b", 4.0)], "word string, weight double")
+    found = {r.id: (r.words, r.weights) for r in embed.embed_words(texts, "id", weights).collect()}
+    assert found == {1: (["a", "b"], pytest.approx([0.6, 0.8])), 2: (["b"], [1.0])}
+
+
 def test_substring_matching_matches_python(spark):
     import random
 
