@@ -238,6 +238,27 @@ def test_exact_search_of_many_blocks_in_many_partitions(spark):
     assert sorted((r.query_id, r.rank, r.vec_id, r.entity_id) for r in got) == want
 
 
+def test_result_documents_are_read_line_by_line(spark, tmp_path):
+    # Made-up documents: one with a line per solution, in many blocks, one on a single line and one that is cut off.
+    solution = lambda n: {"x": {"type": "literal", "value": f"{n}, }}]}}}}"}} if n % 3 else {}
+    head, solutions = '{"head":{"vars":["x"]},"results":{"bindings":[', [json.dumps(solution(n)) for n in range(500)]
+    (tmp_path / "lines.json").write_text(head + "\n" + "\n,".join(solutions) + "\n]}}")
+    (tmp_path / "a single line.json").write_text(head + ",".join(solutions[:5]) + "]}}")
+    (tmp_path / "cut.json").write_text(head + "\n" + solutions[1] + "\n,{")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = so.read_bindings(spark, str(tmp_path), ["x"])
+        tasks = found.where("file like '%lines.json'").select(F.spark_partition_id()).distinct().count()
+        got = sorted((os.path.basename(r.file), r.pos, r.x) for r in found.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
+    value = lambda n: solution(n).get("x", {}).get("value")
+    assert got == [("a%20single%20line.json", n, value(n)) for n in range(5)] + [("lines.json", n, value(n)) for n in range(500)]
+
+
 def test_approximate_distinct_counts_within_bound(spark, sf001):
     rows = read_table(spark, sf001, "band_rows")
     approx = {(r.facet, r.value): r.bands for r in approx_faceted_counts(rows).where(F.col("facet") == "genre").collect()}
