@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kgloom.operators import matching
 from kgloom.operators.catalog import band_catalog
 from kgloom.operators.ranking import dense_sequence
-from kgloom.operators.similar_sets import similar_sets
+from kgloom.operators.similar_sets import partners_by_combination, similar_sets, value_sets
 from kgloom.operators.stats import approx_faceted_counts
 from kgloom.operators.triples import band_triples, ntriples_lines
 from kgloom.plans import compare, loads, vectors
@@ -77,6 +77,15 @@ def test_similar_sets_match_a_comparison_of_all_pairs(spark, seed):
     assert sorted(map(tuple, similar_sets(table, "g", few).collect())) == sorted(w for w in want if w[0] % 7 == 0)
 
 
+def test_popular_values_do_not_pair_all_sets(spark):
+    # Every set holds the same three values and one of its own.
+    table = spark.createDataFrame([(k, ["g0", "c1", "c2", f"c{k + 10}"]) for k in range(300)], "id long, vals array<string>")
+    sets = value_sets(table, "g", 6)
+    pairs = partners_by_combination(sets, sets, 6)
+    assert pairs.count() <= 300 * 7
+    assert {(r.other_id, r.score) for r in pairs.where("set_id = 299").collect()} == {(k, 0.6) for k in range(6)} | {(299, 1.0)}
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
