@@ -86,6 +86,11 @@ def test_popular_values_do_not_pair_all_sets(spark):
     assert {(r.other_id, r.score) for r in pairs.where("set_id = 299").collect()} == {(k, 0.6) for k in range(6)} | {(299, 1.0)}
 
 
+def test_tables_that_grow_with_the_entities_are_not_broadcast(spark):
+    table = spark.createDataFrame([(k, ["g0", f"c{k % 7}"]) for k in range(50)], "id long, vals array<string>")
+    assert "Broadcast" not in similar_sets(table, "g")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
