@@ -91,6 +91,13 @@ def test_tables_that_grow_with_the_entities_are_not_broadcast(spark):
     assert "Broadcast" not in similar_sets(table, "g")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_few_wanted_sets_meet_few_partners(spark):
+    table = spark.createDataFrame([(k, ["g0", "c1", "c2", f"c{k + 10}"]) for k in range(300)], "id long, vals array<string>")
+    sets = value_sets(table, "g", 6)
+    # Eight combinations of four values hold the tagged one, and each offers six sets.
+    assert 6 <= partners_by_combination(sets.where("set_id = 299"), sets, 6).count() <= 8 * 6
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
