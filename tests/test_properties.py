@@ -48,6 +48,30 @@ def test_gram_index_agrees_with_comparing_every_pair(spark, sf001):
     assert _same(matching.contains_pairs(rows, "name", terms, "t"), every)
 
 
+def test_a_catalog_is_searched_in_parts_until_queries_have_enough(spark, monkeypatch):
+    from kgloom.operators import search
+
+    asked = []
+
+    def matched(values, value_col, terms, term_col):
+        asked.append({r[0] for r in terms.collect()})
+        return matching.contains_pairs(values, value_col, terms, term_col)
+
+    monkeypatch.setattr(search, "contains_pairs", matched)
+    monkeypatch.setattr(search, "FIRST_ROWS", 20, raising=False)
+    names = [(k, f"b{k}", "Stone Winter" if k % 2 else f"Stone {k}", "rock") for k in range(300)]
+    catalog = spark.createDataFrame(names, "ord long, id string, name string, genre string")
+    requests = spark.createDataFrame([(1, "stone"), (2, "299"), (3, "E W"), (4, "Stone 298"), (5, "")], "request_id long, seed string")
+    found = search.search_catalog(catalog, requests, ["name", "genre"], ["name"], 4).collect()
+    want = [
+        (r, rank, f"b{k}", names[k][2])
+        for r, q in ((1, "stone"), (3, "e w"), (4, "stone 298"), (5, ""))
+        for rank, k in enumerate([k for k, _, name, genre in names if q in name.lower() or q in genre][:4], 1)
+    ]
+    assert sorted(map(tuple, found)) == want
+    assert len(asked) > 1 and asked[-1] == {"299", "Stone 298"}
+
+
 def test_dense_sequence_numbers_like_row_number(spark, sf001):
     df = read_table(spark, sf001, "band_rows").select("ord")
     seq = dense_sequence(df, ["ord"], partitions=5)
