@@ -19,6 +19,7 @@ from kgloom.operators import matching
 from kgloom.operators.catalog import band_catalog
 from kgloom.operators.ranking import dense_sequence
 from kgloom.operators.similar_sets import partners_by_combination, similar_sets, value_sets
+from kgloom.operators.solutions import band_values
 from kgloom.operators.stats import approx_faceted_counts
 from kgloom.operators.triples import band_triples, ntriples_lines
 from kgloom.plans import compare, loads, vectors
@@ -115,6 +116,11 @@ def test_tables_that_grow_with_the_entities_are_not_broadcast(spark):
     assert "Broadcast" not in similar_sets(table, "g")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_band_rows_are_dropped_before_values_are_collected(spark, sf001):
+    plan = band_values(read_table(spark, sf001, "band_rows"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2, plan
+
+
 def test_few_wanted_sets_meet_few_partners(spark):
     table = spark.createDataFrame([(k, ["g0", "c1", "c2", f"c{k + 10}"]) for k in range(300)], "id long, vals array<string>")
     sets = value_sets(table, "g", 6)
