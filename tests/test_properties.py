@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kgloom.operators import matching
 from kgloom.operators.catalog import band_catalog
+from kgloom.operators.cohorts import LISTS, requests_by_term
 from kgloom.operators.ranking import dense_sequence
 from kgloom.operators.similar_sets import partners_by_combination, similar_sets, value_sets
 from kgloom.operators.solutions import band_values
@@ -121,6 +122,13 @@ def test_repeated_band_rows_are_dropped_before_values_are_collected(spark, sf001
     assert plan.count("Aggregate [") == 2, plan
 
 
+def test_requests_for_one_term_are_joined_as_lists(spark):
+    sides = spark.range(500).selectExpr("id as request_id", "1 as side", "'country' as kind", "'france' as term")
+    lists = requests_by_term(sides).collect()
+    assert len(lists) <= LISTS
+    assert sorted(asked.request_id for found in lists for asked in found.asked) == list(range(500))
+
+
 def test_few_wanted_sets_meet_few_partners(spark):
     table = spark.createDataFrame([(k, ["g0", "c1", "c2", f"c{k + 10}"]) for k in range(300)], "id long, vals array<string>")
     sets = value_sets(table, "g", 6)
