answer_questions: count genres and parse questions once

Symptom: answer_questions shuffled about three times the bytes that it read, and most of its CPU time went into parsing questions.
Evidence: The plan grouped the band rows twice, once for the countries that places are matched with and once for the counts, and parsed every question again for each step that reads the places.
Fix: The genre counts and the parsed questions are written to the checkpoint folder once, and all later steps read them from there. The joins are planned as before, so no larger table is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1705 -> 459 s, shuffle 1.53 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.16 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 856 -> 856 MB; at 6 GB of input CPU 8445 -> 2157 s, shuffle 9.13 -> 4.75 GB, spill 0.03 -> 0.03 GB, read 1.98 -> 0.98 GB, longest task 141 -> 72 s, peak JVM execution memory of a task 3624 -> 3624 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgloom.functions.text import shown_label
+from kgloom.operators.cohorts import materialize
 from kgloom.operators.matching import contains_pairs
 from kgloom.operators.ranking import top_k
 from kgloom.operators.solutions import band_solutions
@@ -72,7 +73,8 @@ def genre_counts_for_intents(band_rows: DataFrame, intents: DataFrame, as_of_yea
     Columns: ``location, years, rank, genre, count``.
     """
     sols = band_solutions(band_rows).where(F.col("country").isNotNull())
-    pre = sols.groupBy("country", "genre", "year").agg(F.count(F.lit(1)).alias("c"))
+    # Places are matched with these countries before the counts are joined, so the counts are read twice.
+    pre = materialize(sols.groupBy("country", "genre", "year").agg(F.count(F.lit(1)).alias("c")))
     distinct_intents = intents.select("location", "years").where(F.col("location").isNotNull()).distinct()
     pairs = contains_pairs(
         pre.select("country"), "country", distinct_intents.select("location"), "location"
@@ -98,7 +100,8 @@ def answer_questions(questions: DataFrame, band_rows: DataFrame, as_of_year: int
     Columns: ``question_id, valid, location, time_frame, genres, counts``;
     invalid questions get NULL ``time_frame`` and empty lists.
     """
-    intents = extract_intents(questions)
+    # Matching reads the places several times; each question is parsed once.
+    intents = materialize(extract_intents(questions).select("question_id", "valid", "location", "years"))
     top = genre_counts_for_intents(band_rows, intents, as_of_year, k)
     lists = (
         top.groupBy("location", "years")

@@ -84,6 +84,17 @@ def test_genre_trends_keep_undated(spark):
     assert sorted((r.genre, r["count"]) for r in top.collect()) == [("blues", 1), ("rock", 1)]
 
 
+def test_missing_repeated_and_empty_questions_are_answered(spark):
+    # Questions made up for the test.
+    asked = [(1, "Top genres in united states"), (1, "Top genres in united states"), (2, None), (None, ""), (3, "Music from nowhere")]
+    questions = spark.createDataFrame(asked, "question_id long, text string")
+    rows = F1_BANDS + [(11, None, "Gorse", "rock", "United States", 1980, None, None), (12, "b8", None, "rock", "United States", 1980, None, None)]
+    got = [tuple(r) for r in qs.answer_questions(questions, bands(spark, rows), 2026).collect()]
+    states = (1, True, "united states", "All time", ["blues", "jazz", "rock"], [1, 1, 1])
+    nothing = (False, None, None, [], [])
+    assert sorted(got, key=str) == sorted([states, states, (2, *nothing), (None, *nothing), (3, True, "nowhere", "All time", [], [])], key=str)
+
+
 def test_artwork_statistics_and_recommendations(spark):
     df = arts(spark, F2_ARTS)
     cat = artwork_catalog(df)

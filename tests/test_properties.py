@@ -395,6 +395,14 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf0001, name):
     assert "CartesianProduct" not in plan
 
 
+def test_answers_read_bands_and_questions_once(spark, sf0001):
+    from kgloom.plans.stats import answer_questions
+
+    # Both are read when they are counted and parsed; what is left works on those results.
+    left = answer_questions(spark, sf0001).inputFiles()
+    assert not [file for file in left if "band_rows" in file or "questions" in file]
+
+
 def test_curated_catalog_survives_dense_triples_round_trip(spark, sf001):
     from kgloom.operators.catalog import ART_FIELDS, curated_artworks
     from kgloom.operators.triples import artwork_triples_dense, catalog_from_triples
