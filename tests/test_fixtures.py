@@ -70,6 +70,23 @@ def test_search_sees_first_genre_only(spark):
     assert 2 not in by_req
 
 
+def test_bands_on_the_same_sides_are_counted_together(spark):
+    # Genres and requests made up for the test; a missing term takes in nothing.
+    genres = {"b1": ["rock"], "b2": ["hard rock"], "b3": ["punk rock", "jazz"], "b4": ["jazz"], "b5": [None], None: ["rock"]}
+    listed = [(band, genre) for band, several in genres.items() for genre in several] * 2
+    rows = bands(spark, [(i, band, "Alder", genre, None, 1970, None, None) for i, (band, genre) in enumerate(listed)])
+    asked = [(1, "genre", "rock", "jazz"), (2, "genre", "ROCK", "rock"), (3, "genre", "rock", None), (4, "genre", "polka", "rock"), (5, "country", "a", "b")]
+    sides = co.request_sides(requests(spark, asked))
+    solutions = shown_solutions(rows)
+    found = co.band_sets(solutions, co.term_matches(co.value_counts(solutions), sides))
+    assert sorted((r.kind, r.terms, r.n) for r in found.collect()) == [
+        ("genre", ["ROCK", "jazz", "rock"], 1), ("genre", ["ROCK", "rock"], 2), ("genre", ["jazz"], 1),
+    ]
+    assert {r.request_id: r.shared_bands for r in co.shared_bands(found, sides).collect()} == {1: 1, 2: 3, 3: 0, 4: 0, 5: 0}
+    distinct = {(r.request_id, r.side): r.distinct_bands for r in co.distinct_bands(found, sides).collect()}
+    assert [distinct[1, 1], distinct[1, 2], distinct[3, 2], distinct[4, 1], distinct[5, 1]] == [3, 2, 0, 0, 0]
+
+
 def test_similar_and_recommended_bands(spark):
     df = bands(spark, F1_BANDS)
     sims = rec.similar_bands(df, seeds(spark, [(1, "music", "birch"), (2, "music", "Elm")]))
