@@ -95,6 +95,16 @@ def test_similar_and_recommended_bands(spark):
     assert [(r.request_id, r.name) for r in recs.collect()] == [(1, "Alder")]
 
 
+def test_bands_are_recommended_despite_missing_and_repeated_rows(spark):
+    # Bands made up for the test; those without an id or a genre take no part.
+    listed = [("b1", "rock", "France"), ("b2", "rock", "France"), ("b3", "rock", None), ("b4", None, "France"), (None, "rock", "France"), ("", "rock", "France")] * 2
+    rows = bands(spark, [(i, band, None if i % 2 else "Alder", genre, country, None, None, None) for i, (band, genre, country) in enumerate(listed)])
+    assert sorted(map(tuple, rec.recommend_all_bands(rows).collect())) == [
+        ("b1", 1, "b2", 1.0), ("b1", 2, "b3", 0.5), ("b2", 1, "b1", 1.0), ("b2", 2, "b3", 0.5), ("b3", 1, "b1", 0.5), ("b3", 2, "b2", 0.5),
+    ]
+    assert rec.recommend_all_bands(rows.where("false")).count() == 0
+
+
 def test_genre_trends_keep_undated(spark):
     intent = spark.createDataFrame([("united states", 40)], "location string, years int")
     top = qs.genre_counts_for_intents(bands(spark, F1_BANDS), intent, 2025)

@@ -117,6 +117,19 @@ def test_tables_that_grow_with_the_entities_are_not_broadcast(spark):
     assert "Broadcast" not in similar_sets(table, "g")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_entities_are_not_moved_again_to_rank_their_partners(spark):
+    table = spark.createDataFrame([(k, ["g0", f"c{k % 7}"]) for k in range(50)], "id long, vals array<string>")
+    assert "hashpartitioning(id#" not in similar_sets(table, "g")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_columns_of_wanted_values_are_read(spark, sf001):
+    rows = read_table(spark, sf001, "band_rows")
+    some = band_values(rows, ["genres", "countries"])
+    assert "ReadSchema: struct<id:string,genre:string,country:string>" in some._jdf.queryExecution().executedPlan().toString()
+    in_order = lambda values: values.select("id", F.array_sort("genres"), F.array_sort("countries"))
+    assert _same(in_order(some), in_order(band_values(rows)))
+
+
 def test_repeated_band_rows_are_dropped_before_values_are_collected(spark, sf001):
     plan = band_values(read_table(spark, sf001, "band_rows"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [") == 2, plan
