@@ -87,6 +87,18 @@ def test_bands_on_the_same_sides_are_counted_together(spark):
     assert [distinct[1, 1], distinct[1, 2], distinct[3, 2], distinct[4, 1], distinct[5, 1]] == [3, 2, 0, 0, 0]
 
 
+def test_name_pairs_are_counted_one_way_and_written_both_ways(spark):
+    # Two bands of one name, one of them with two genres, and a namesake without a country; made up for the test.
+    listed = [("b1", "Alder", "rock", "France"), ("b1", "Alder", "jazz", "France"), ("b2", "Alder", "rock", None), ("b3", "Birch", "jazz", "Spain")]
+    pairs = co.value_overlaps(shown_solutions(bands(spark, [(i, *band, None, None, None) for i, band in enumerate(listed)])))
+    assert sorted(tuple(r) for r in pairs.where("kind <> 'all'").collect()) == [
+        ("country", "France", "France", 4), ("country", "Spain", "Spain", 1),
+        ("genre", "jazz", "jazz", 2), ("genre", "jazz", "rock", 2), ("genre", "rock", "jazz", 2), ("genre", "rock", "rock", 4),
+    ]
+    joins = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert len(joins) == 1 and "<=" in joins[0]
+
+
 def test_similar_and_recommended_bands(spark):
     df = bands(spark, F1_BANDS)
     sims = rec.similar_bands(df, seeds(spark, [(1, "music", "birch"), (2, "music", "Elm")]))
